@@ -30,7 +30,7 @@ def surrogate_keys(values: DataFrame, key_cols: list, name: str = "key") -> Data
         cond = cond & F.col(c).isNotNull()
     distinct = values.select(*key_cols).where(cond).distinct()
     keyed = row_index(distinct, key_cols, name)
-    return keyed.select(F.col(name).cast("bigint").alias(name), *key_cols)
+    return keyed.select(*key_cols, F.col(name).cast("bigint").alias(name))
 
 
 def _row_rank(row_id):
