@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from retailstar.operators import cleaning as cl
-from retailstar.operators import customer, product, revenue, store
+from retailstar.operators import customer, product, quality, revenue, store
 from retailstar.operators import warehouse as wh
 from retailstar.plans.star import build_star
 from retailstar.schema import RAW_FIELDS, Star
@@ -254,3 +254,25 @@ def city_performance(spark, folder):
 
 def store_category_rank(spark, folder):
     return store.store_category_rank(star_of(spark, folder))
+
+
+# ---- data quality -----------------------------------------------------------
+
+def date_parse_report(spark, folder):
+    return quality.date_parse_report(feed(spark, folder))
+
+
+def duplicate_keys(spark, folder):
+    return quality.duplicate_keys(star_of(spark, folder).clean)
+
+
+def orphan_key_report(spark, folder):
+    return quality.orphan_key_report(star_of(spark, folder).extras["keyed"])
+
+
+def reconcile_counts(spark, folder):
+    return quality.reconcile_counts(feed(spark, folder), star_of(spark, folder), store_master=store_register(spark, folder))
+
+
+def check_constraints(spark, folder):
+    return quality.check_constraints(star_of(spark, folder))

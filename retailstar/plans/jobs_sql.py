@@ -289,3 +289,270 @@ SELECT CAST(hour(order_date) AS INTEGER) AS hour_of_day, CAST(SUM(sales) AS DECI
        COUNT(*) AS transaction_count, {rdiv('SUM(sales)', 'COUNT(*)')} AS avg_transaction_value,
        {rpct('SUM(sales)', '(SELECT SUM(sales) FROM fact)')} AS revenue_contribution_pct
 FROM fact WHERE order_date IS NOT NULL GROUP BY 1 ORDER BY 1""")
+
+# ---- product ----------------------------------------------------------------
+
+_PP = """(SELECT p.product_id, p.product_name, p.category, p.sub_category, p.product_key,
+        CAST(SUM(f.sales) AS DECIMAL(25,2)) AS REV, CAST(SUM(f.profit) AS DECIMAL(25,2)) AS PROFIT,
+        CAST(SUM(f.quantity) AS DECIMAL(20,2)) AS QTY, COUNT(*) AS N, COUNT(DISTINCT f.order_id) AS ORDERS,
+        COUNT(DISTINCT f.customer_key) AS CUSTS
+ FROM fact f JOIN dim_product p USING (product_key)
+ GROUP BY p.product_id, p.product_name, p.category, p.sub_category, p.product_key)"""
+
+TOP_PRODUCTS_BY_REVENUE_SQL = with_star(f"""
+SELECT product_id, product_name, category, sub_category, REV AS total_revenue, QTY AS total_quantity_sold,
+       CUSTS AS unique_customers, {rdiv('REV', 'QTY')} AS avg_unit_price, PROFIT AS total_profit,
+       {rpct('PROFIT', 'REV')} AS avg_profit_margin_pct
+FROM {_PP} ORDER BY REV DESC, product_id LIMIT 10""")
+
+TOP_PRODUCTS_BY_QUANTITY_SQL = with_star(f"""
+SELECT product_id, product_name, category, sub_category, QTY AS total_quantity_sold, REV AS total_revenue,
+       ORDERS AS order_count, PROFIT AS total_profit, {rpct('PROFIT', 'REV')} AS avg_profit_margin_pct
+FROM {_PP} ORDER BY QTY DESC, product_id LIMIT 10""")
+
+CATEGORY_CONTRIBUTION_SQL = with_star(f"""
+SELECT category, category_revenue, total_quantity, transaction_count, total_profit,
+       {rpct('category_revenue', 'SUM(category_revenue) OVER ()')} AS revenue_contribution_pct,
+       CAST(RANK() OVER (ORDER BY category_revenue DESC) AS INTEGER) AS revenue_rank
+FROM (SELECT p.category, CAST(SUM(f.sales) AS DECIMAL(25,2)) AS category_revenue,
+             CAST(SUM(f.quantity) AS DECIMAL(20,2)) AS total_quantity, COUNT(*) AS transaction_count,
+             CAST(SUM(f.profit) AS DECIMAL(25,2)) AS total_profit
+      FROM fact f JOIN dim_product p USING (product_key) GROUP BY p.category)
+ORDER BY category_revenue DESC""")
+
+WORST_PRODUCTS_SQL = with_star(f"""
+SELECT product_id, product_name, category, sub_category, REV AS total_revenue, QTY AS total_quantity_sold,
+       ORDERS AS order_count, PROFIT AS total_profit, {rpct('PROFIT', 'REV')} AS avg_profit_margin_pct,
+       N AS transaction_count
+FROM {_PP} WHERE REV > 0 ORDER BY REV, product_id LIMIT 10""")
+
+SUBCATEGORY_PERFORMANCE_SQL = with_star(f"""
+SELECT category, sub_category, total_revenue, total_quantity, transaction_count, total_profit,
+       {rdiv('total_revenue', 'transaction_count')} AS avg_transaction_value,
+       {rpct('total_profit', 'total_revenue')} AS profit_margin_pct, product_count
+FROM (SELECT p.category, p.sub_category, CAST(SUM(f.sales) AS DECIMAL(25,2)) AS total_revenue,
+             CAST(SUM(f.quantity) AS DECIMAL(20,2)) AS total_quantity, COUNT(*) AS transaction_count,
+             CAST(SUM(f.profit) AS DECIMAL(25,2)) AS total_profit, COUNT(DISTINCT f.product_key) AS product_count
+      FROM fact f JOIN dim_product p USING (product_key) GROUP BY p.category, p.sub_category)
+ORDER BY category, total_revenue DESC""")
+
+PRODUCT_PROFITABILITY_SQL = with_star(f"""
+SELECT product_id, product_name, category, sub_category, REV AS total_revenue, PROFIT AS total_profit,
+       QTY AS total_quantity, {rpct('PROFIT', 'REV')} AS profit_margin_pct,
+       CASE WHEN PROFIT < 0 THEN 'Loss Maker' WHEN PROFIT = 0 THEN 'Break Even' ELSE 'Profitable' END
+         AS profitability_status
+FROM {_PP}""")
+
+CATEGORY_TREND_SQL = with_star(f"""
+SELECT year, month, month_name, p.category, CAST(SUM(sales) AS DECIMAL(25,2)) AS category_revenue,
+       CAST(SUM(quantity) AS DECIMAL(20,2)) AS quantity_sold, CAST(SUM(profit) AS DECIMAL(25,2)) AS category_profit
+FROM {_FD} f JOIN dim_product p USING (product_key)
+GROUP BY year, month, month_name, p.category ORDER BY year, month, category_revenue DESC""")
+
+PRODUCT_AFFINITY_SQL = with_star("""
+, pairs AS (
+  SELECT a.order_id, pa.product_name AS product_1, pb.product_name AS product_2, pa.category AS category_1,
+         pb.category AS category_2, a.sales + b.sales AS pair_sales
+  FROM fact a JOIN fact b ON a.order_id = b.order_id AND a.product_key < b.product_key
+  JOIN dim_product pa ON pa.product_key = a.product_key
+  JOIN dim_product pb ON pb.product_key = b.product_key
+)
+SELECT product_1, product_2, category_1, category_2, COUNT(DISTINCT order_id) AS times_bought_together,
+       CAST(SUM(pair_sales) AS DECIMAL(25,2)) AS combined_revenue
+FROM pairs GROUP BY product_1, product_2, category_1, category_2
+HAVING COUNT(DISTINCT order_id) >= 2
+ORDER BY times_bought_together DESC, product_1, product_2, category_1, category_2 LIMIT 20""")
+
+# ---- customer ---------------------------------------------------------------
+
+_PC = """(SELECT c.customer_id, c.customer_name, c.segment, c.customer_key,
+        CAST(SUM(f.sales) AS DECIMAL(25,2)) AS REV, CAST(SUM(f.profit) AS DECIMAL(25,2)) AS PROFIT,
+        CAST(SUM(f.quantity) AS DECIMAL(20,2)) AS QTY, COUNT(*) AS N, COUNT(DISTINCT f.order_id) AS ORDERS,
+        COUNT(DISTINCT f.product_key) AS PRODUCTS, MIN(d.full_date) AS first_day, MAX(d.full_date) AS last_day
+ FROM fact f JOIN dim_customer c USING (customer_key) JOIN dim_date d USING (date_key)
+ GROUP BY c.customer_id, c.customer_name, c.segment, c.customer_key)"""
+
+CUSTOMER_LIFETIME_VALUE_SQL = with_star(f"""
+SELECT customer_id, customer_name, segment, ORDERS AS total_orders, QTY AS total_items_purchased,
+       REV AS total_revenue, PROFIT AS total_profit_contribution, first_day AS first_purchase_date,
+       last_day AS last_purchase_date, {rdiv('REV', 'N')} AS avg_order_value,
+       CAST(last_day - first_day AS INTEGER) AS customer_tenure_days,
+       CASE WHEN last_day - first_day > 0 THEN {rdiv('REV * 30', 'CAST(last_day - first_day AS BIGINT)')}
+            ELSE CAST(REV AS DOUBLE) END AS monthly_clv_estimate,
+       CASE WHEN ORDERS >= 5 AND REV >= 1000 THEN 'Platinum' WHEN ORDERS >= 3 AND REV >= 500 THEN 'Gold'
+            WHEN ORDERS >= 2 AND REV >= 200 THEN 'Silver' ELSE 'Bronze' END AS customer_tier
+FROM {_PC} ORDER BY total_revenue DESC""")
+
+TOP_CUSTOMERS_SQL = with_star(f"""
+SELECT customer_id, customer_name, segment, REV AS total_revenue, ORDERS AS total_orders, QTY AS total_items,
+       {rdiv('REV', 'N')} AS avg_order_value, PROFIT AS profit_contribution, PRODUCTS AS unique_products_bought,
+       {rpct('REV', '(SELECT SUM(sales) FROM fact)')} AS revenue_contribution_pct,
+       first_day AS first_purchase, last_day AS last_purchase
+FROM {_PC} ORDER BY REV DESC, customer_id LIMIT 10""")
+
+NEW_VS_REPEAT_SQL = with_star("""
+, lines AS (SELECT f.customer_key, d.full_date, d.year, d.month, d.month_name,
+                   MIN(d.full_date) OVER (PARTITION BY f.customer_key) AS first_day
+            FROM fact f JOIN dim_date d USING (date_key))
+SELECT year, month, month_name, CASE WHEN full_date = first_day THEN 'New' ELSE 'Repeat' END AS customer_type,
+       COUNT(DISTINCT customer_key) AS customer_count
+FROM lines GROUP BY ALL ORDER BY year, month, customer_type""")
+
+REVENUE_PER_CUSTOMER_SQL = with_star(f"""
+, seg AS (SELECT c.segment, COUNT(DISTINCT f.customer_key) AS total_customers,
+                 CAST(SUM(f.sales) AS DECIMAL(25,2)) AS total_revenue, COUNT(*) AS total_transactions
+          FROM fact f JOIN dim_customer c USING (customer_key) GROUP BY c.segment
+          UNION ALL
+          SELECT 'Overall', COUNT(DISTINCT customer_key), CAST(SUM(sales) AS DECIMAL(25,2)), COUNT(*) FROM fact)
+SELECT segment, total_customers, total_revenue, {rdiv('total_revenue', 'total_customers')} AS avg_revenue_per_customer,
+       {rdiv('total_revenue', 'total_transactions')} AS avg_order_value, total_transactions
+FROM seg ORDER BY avg_revenue_per_customer DESC""")
+
+RFM_SEGMENTS_SQL = with_star(f"""
+, base AS (SELECT customer_id, customer_name, segment, last_day AS last_purchase_date,
+                  CAST(DATE '2024-01-01' - last_day AS INTEGER) AS recency_days, ORDERS AS frequency, REV AS monetary
+           FROM {_PC}),
+scored AS (SELECT *, CAST(NTILE(4) OVER (ORDER BY recency_days DESC, customer_id) AS INTEGER) AS r_score,
+                  CAST(NTILE(4) OVER (ORDER BY frequency, customer_id) AS INTEGER) AS f_score,
+                  CAST(NTILE(4) OVER (ORDER BY monetary, customer_id) AS INTEGER) AS m_score FROM base)
+SELECT *, r_score + f_score + m_score AS rfm_total_score,
+       CAST(r_score AS VARCHAR) || CAST(f_score AS VARCHAR) || CAST(m_score AS VARCHAR) AS rfm_code,
+       CASE WHEN r_score >= 3 AND f_score >= 3 AND m_score >= 3 THEN 'Champions'
+            WHEN r_score >= 3 AND f_score >= 2 AND m_score >= 2 THEN 'Loyal Customers'
+            WHEN r_score >= 3 AND f_score = 1 AND m_score = 1 THEN 'New Customers'
+            WHEN r_score = 1 AND f_score >= 2 AND m_score >= 2 THEN 'At Risk'
+            WHEN r_score = 1 AND f_score = 1 AND m_score = 1 THEN 'Lost'
+            ELSE 'Regular' END AS customer_segment
+FROM scored""")
+
+COHORT_RETENTION_SQL = with_star("""
+, lines AS (SELECT f.customer_key, f.sales, d.year, d.month,
+                   MIN(d.full_date) OVER (PARTITION BY f.customer_key) AS first_day
+            FROM fact f JOIN dim_date d USING (date_key)),
+agg AS (SELECT strftime(first_day, '%Y-%m') AS cohort_month, year, month,
+               COUNT(DISTINCT customer_key) AS active_customers, CAST(SUM(sales) AS DECIMAL(25,2)) AS cohort_revenue
+        FROM lines GROUP BY ALL)
+SELECT *, CAST(ROW_NUMBER() OVER (PARTITION BY cohort_month ORDER BY year, month) AS INTEGER) AS months_since_acquisition
+FROM agg ORDER BY cohort_month, year, month""")
+
+CHURN_INDICATORS_SQL = with_star(f"""
+SELECT customer_id, customer_name, segment, last_day AS last_purchase_date,
+       CAST(DATE '2024-01-01' - last_day AS INTEGER) AS days_since_last_purchase, ORDERS AS total_orders,
+       REV AS total_spent, {rdiv('REV', 'N')} AS avg_order_value,
+       CASE WHEN DATE '2024-01-01' - last_day > 90 THEN 'High Churn Risk'
+            WHEN DATE '2024-01-01' - last_day > 60 THEN 'Medium Churn Risk' ELSE 'Low Churn Risk' END AS churn_risk,
+       CASE WHEN DATE '2024-01-01' - last_day > 90 AND REV > 500 THEN 'High Value At Risk'
+            WHEN DATE '2024-01-01' - last_day > 60 AND REV > 200 THEN 'Medium Value At Risk' ELSE 'Normal' END AS priority_level
+FROM {_PC} WHERE DATE '2024-01-01' - last_day > 30""")
+
+# ---- store ------------------------------------------------------------------
+
+_PS = """(SELECT s.store_id, s.store_name, s.region, CAST(SUM(f.sales) AS DECIMAL(25,2)) AS REV,
+        CAST(SUM(f.profit) AS DECIMAL(25,2)) AS PROFIT, CAST(SUM(f.quantity) AS DECIMAL(20,2)) AS QTY,
+        COUNT(*) AS N, COUNT(DISTINCT f.order_id) AS ORDERS, COUNT(DISTINCT f.customer_key) AS CUSTS
+ FROM fact f JOIN dim_store s USING (store_key) GROUP BY s.store_id, s.store_name, s.region)"""
+
+
+def _margin(p, r):
+    return rpct(p, r)
+
+
+STORE_RANKING_SQL = with_star(f"""
+, m AS (SELECT store_id, store_name, region, REV AS total_revenue, QTY AS total_units_sold, N AS transaction_count,
+               ORDERS AS order_count, CUSTS AS unique_customers, PROFIT AS total_profit,
+               {rdiv('REV', 'N')} AS avg_transaction_value, {_margin('PROFIT', 'REV')} AS profit_margin_pct
+        FROM {_PS})
+SELECT *, CAST(RANK() OVER (ORDER BY total_revenue DESC NULLS LAST) AS INTEGER) AS revenue_rank,
+       CAST(RANK() OVER (ORDER BY total_profit DESC NULLS LAST) AS INTEGER) AS profit_rank,
+       CAST(RANK() OVER (ORDER BY profit_margin_pct DESC NULLS LAST) AS INTEGER) AS margin_rank
+FROM m ORDER BY total_revenue DESC""")
+
+REGION_PERFORMANCE_SQL = with_star(f"""
+, r AS (SELECT s.region, COUNT(DISTINCT f.store_key) AS store_count, CAST(SUM(f.sales) AS DECIMAL(25,2)) AS total_revenue,
+               CAST(SUM(f.quantity) AS DECIMAL(20,2)) AS total_units_sold, COUNT(*) AS transaction_count,
+               COUNT(DISTINCT f.customer_key) AS unique_customers, CAST(SUM(f.profit) AS DECIMAL(25,2)) AS total_profit
+        FROM fact f JOIN dim_store s USING (store_key) GROUP BY s.region)
+SELECT region, store_count, total_revenue, total_units_sold, transaction_count, unique_customers, total_profit,
+       {rdiv('total_revenue', 'transaction_count')} AS avg_transaction_value,
+       {_margin('total_profit', 'total_revenue')} AS profit_margin_pct,
+       {rpct('total_revenue', 'SUM(total_revenue) OVER ()')} AS revenue_share_pct,
+       {rdiv('total_revenue', 'store_count')} AS revenue_per_store,
+       CAST(RANK() OVER (ORDER BY total_revenue DESC NULLS LAST) AS INTEGER) AS revenue_rank
+FROM r ORDER BY total_revenue DESC""")
+
+# Exact means for store comparisons: DuckDB's AVG over DECIMAL is DOUBLE, so sums and counts are compared instead.
+_MARGIN_DEC = "CASE WHEN REV = 0 THEN NULL ELSE CAST(round(CAST(PROFIT AS DECIMAL(38,10)) * 100 / REV, 2) AS DECIMAL(20,2)) END"
+
+UNDERPERFORMING_STORES_SQL = with_star(f"""
+, m AS (SELECT store_id, store_name, region, REV, PROFIT, N, CUSTS,
+               CAST(({rpct('PROFIT', 'REV')}) AS DECIMAL(20,2)) AS mg FROM {_PS}),
+s AS (SELECT *, SUM(REV) OVER () AS sr, COUNT(*) OVER () AS cr, SUM(mg) OVER () AS sm, COUNT(mg) OVER () AS cm,
+             SUM(CUSTS) OVER () AS sc FROM m)
+SELECT store_id, store_name, region, REV AS total_revenue, PROFIT AS total_profit, N AS transaction_count,
+       {rdiv('REV', 'N')} AS avg_transaction_value, CAST(mg AS DOUBLE) AS profit_margin_pct, CUSTS AS customer_count,
+       {rdiv('sr', 'cr')} AS avg_store_revenue, {rdiv('sm', 'cm')} AS avg_store_margin,
+       {rdiv('REV * cr - sr', 'cr')} AS revenue_vs_avg, {rdiv('mg * cm - sm', 'cm')} AS margin_vs_avg,
+       CASE WHEN REV * cr < 0.5 * sr AND mg * cm < sm THEN 'Critical'
+            WHEN REV * cr < 0.7 * sr THEN 'Underperforming'
+            WHEN mg < 0 OR mg * cm < 0.5 * sm THEN 'Low Margin'
+            WHEN CUSTS * cr < 0.5 * sc THEN 'Low Traffic' ELSE 'Normal' END AS performance_flag,
+       CASE WHEN REV * cr < sr THEN 'Below Avg Revenue' WHEN mg * cm < sm THEN 'Below Avg Margin'
+            WHEN CUSTS * cr < sc THEN 'Below Avg Traffic' ELSE 'Other' END AS primary_issue
+FROM s WHERE REV * cr < 0.8 * sr OR mg * cm < 0.8 * sm OR mg < 0
+ORDER BY total_revenue""")
+
+STORE_MARGINS_SQL = with_star(f"""
+, m AS (SELECT store_id, store_name, region, REV, PROFIT, QTY, N,
+               CAST(({rpct('PROFIT', 'REV')}) AS DECIMAL(20,2)) AS mg FROM {_PS} WHERE region IS NOT NULL),
+s AS (SELECT *, SUM(mg) OVER (PARTITION BY region) AS sm, COUNT(mg) OVER (PARTITION BY region) AS cm FROM m)
+SELECT store_id, store_name, region, REV AS total_revenue, PROFIT AS total_profit, QTY AS total_units,
+       N AS transaction_count, CAST(mg AS DOUBLE) AS profit_margin_pct,
+       {rdiv('PROFIT', 'N')} AS avg_profit_per_transaction, {rdiv('REV', 'QTY')} AS avg_unit_price,
+       {rdiv('PROFIT', 'QTY')} AS avg_profit_per_unit, {rdiv('sm', 'cm')} AS region_avg_margin,
+       {rdiv('mg * cm - sm', 'cm')} AS margin_vs_region,
+       CASE WHEN mg * cm > sm + 5 * cm THEN 'Above Region' WHEN mg * cm > sm - 5 * cm THEN 'At Region Avg'
+            ELSE 'Below Region' END AS margin_status,
+       CASE WHEN PROFIT < 0 THEN 'Loss Making' WHEN mg < 10 THEN 'Low Margin' WHEN mg < 20 THEN 'Moderate Margin'
+            ELSE 'Healthy Margin' END AS margin_category
+FROM s ORDER BY profit_margin_pct DESC""")
+
+STORE_MONTHLY_TREND_SQL = with_star(f"""
+SELECT s.store_id, s.store_name, s.region, year, month, month_name, CAST(SUM(sales) AS DECIMAL(25,2)) AS monthly_revenue,
+       CAST(SUM(quantity) AS DECIMAL(20,2)) AS units_sold, COUNT(*) AS transaction_count,
+       CAST(SUM(profit) AS DECIMAL(25,2)) AS monthly_profit, {rpct('SUM(profit)', 'SUM(sales)')} AS profit_margin_pct
+FROM {_FD} f JOIN dim_store s USING (store_key)
+GROUP BY s.store_id, s.store_name, s.region, year, month, month_name ORDER BY s.store_id, year, month""")
+
+STATE_PERFORMANCE_SQL = with_star(f"""
+, g AS (SELECT l.state, l.country, COUNT(DISTINCT f.store_key) AS store_count, COUNT(DISTINCT f.customer_key) AS unique_customers,
+               CAST(SUM(f.sales) AS DECIMAL(25,2)) AS total_revenue, CAST(SUM(f.quantity) AS DECIMAL(20,2)) AS total_units_sold,
+               COUNT(*) AS transaction_count, CAST(SUM(f.profit) AS DECIMAL(25,2)) AS total_profit
+        FROM fact f JOIN dim_location l USING (location_key) GROUP BY l.state, l.country)
+SELECT state, country, store_count, unique_customers, total_revenue, total_units_sold, transaction_count, total_profit,
+       {rdiv('total_revenue', 'transaction_count')} AS avg_transaction_value,
+       {rpct('total_profit', 'total_revenue')} AS profit_margin_pct,
+       {rdiv('total_revenue', 'store_count')} AS revenue_per_store,
+       CAST(RANK() OVER (ORDER BY total_revenue DESC NULLS LAST) AS INTEGER) AS revenue_rank
+FROM g ORDER BY total_revenue DESC""")
+
+CITY_PERFORMANCE_SQL = with_star(f"""
+, g AS (SELECT l.city, l.state, l.country, COUNT(DISTINCT f.store_key) AS store_count,
+               COUNT(DISTINCT f.customer_key) AS unique_customers, CAST(SUM(f.sales) AS DECIMAL(25,2)) AS total_revenue,
+               CAST(SUM(f.quantity) AS DECIMAL(20,2)) AS total_units_sold, CAST(SUM(f.profit) AS DECIMAL(25,2)) AS total_profit,
+               COUNT(*) AS n
+        FROM fact f JOIN dim_location l USING (location_key) GROUP BY l.city, l.state, l.country)
+SELECT city, state, country, store_count, unique_customers, total_revenue, total_units_sold, total_profit,
+       {rdiv('total_revenue', 'n')} AS avg_transaction_value, {rpct('total_profit', 'total_revenue')} AS profit_margin_pct,
+       {rdiv('total_revenue', 'unique_customers')} AS revenue_per_customer
+FROM g ORDER BY total_revenue DESC, city, state, country LIMIT 50""")
+
+STORE_CATEGORY_RANK_SQL = with_star(f"""
+, g AS (SELECT s.store_key, s.store_name, s.region, p.category, CAST(SUM(f.sales) AS DECIMAL(25,2)) AS category_revenue,
+               CAST(SUM(f.quantity) AS DECIMAL(20,2)) AS category_units, CAST(SUM(f.profit) AS DECIMAL(25,2)) AS category_profit,
+               COUNT(*) AS transaction_count
+        FROM fact f JOIN dim_store s USING (store_key) JOIN dim_product p USING (product_key)
+        GROUP BY s.store_key, s.store_name, s.region, p.category)
+SELECT store_name, region, category, category_revenue, category_units, category_profit, transaction_count,
+       {rpct('category_profit', 'category_revenue')} AS category_margin_pct,
+       CAST(RANK() OVER (PARTITION BY store_key ORDER BY category_revenue DESC) AS INTEGER) AS category_rank_in_store
+FROM g ORDER BY store_name, category_revenue DESC""")
