@@ -11,10 +11,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from retailstar.operators import cleaning as cl
-from retailstar.operators import customer, product, quality, revenue, store
+from retailstar.operators import customer, features, forecasting, models, product, quality, revenue, store
 from retailstar.operators import warehouse as wh
+from retailstar.plans import training
 from retailstar.plans.star import build_star
 from retailstar.schema import RAW_FIELDS, Star
+from retailstar.session import scratch_path
 
 _STARS: dict = {}
 
@@ -276,3 +278,117 @@ def reconcile_counts(spark, folder):
 
 def check_constraints(spark, folder):
     return quality.check_constraints(star_of(spark, folder))
+
+
+# ---- forecasting ------------------------------------------------------------
+
+_FORECASTS: dict = {}
+
+
+def _forecast_data(spark, folder, by=()):
+    key = (spark.sparkContext.applicationId, folder.rstrip("/"), tuple(by))
+    if key not in _FORECASTS:
+        _FORECASTS[key] = training.ForecastData(star_of(spark, folder), by)
+    return _FORECASTS[key]
+
+
+def daily_sales(spark, folder):
+    return features.daily_sales(star_of(spark, folder))
+
+
+def lag_features(spark, folder):
+    return features.lag_features(daily_sales(spark, folder)).select("full_date", "total_sales", "lag_1", "lag_7")
+
+
+def rolling_features(spark, folder):
+    return features.rolling_features(daily_sales(spark, folder)).select(
+        "full_date", "total_sales", "rolling_7_mean", "rolling_30_mean")
+
+
+def calendar_features(spark, folder):
+    return features.calendar_features(daily_sales(spark, folder)).select("full_date", "month", "day_of_week", "is_weekend")
+
+
+def feature_table(spark, folder):
+    return features.feature_table(daily_sales(spark, folder))
+
+
+def assemble_features(spark, folder):
+    return features.assemble_features(feature_table(spark, folder))
+
+
+def chronological_split(spark, folder):
+    return features.chronological_split(feature_table(spark, folder)).select("full_date", "split")
+
+
+def store_daily_features(spark, folder):
+    by = ("store_id",)
+    return features.feature_table(features.daily_sales(star_of(spark, folder), by), by=by)
+
+
+def _linear(spark, folder, by=()):
+    data = _forecast_data(spark, folder, by)
+    return models.LinearForecaster.fit(data.part("train"), data.names, by), data
+
+
+def fit_linear(spark, folder):
+    return _linear(spark, folder)[0].coefficients
+
+
+def regression_metrics(spark, folder):
+    model, data = _linear(spark, folder)
+    return models.regression_metrics(model.predict(data.part("test")), "LinearRegression").drop("samples")
+
+
+def fit_forest(spark, folder):
+    data = _forecast_data(spark, folder)
+    forest = models.fit_forest(data.part("train"))
+    return models.forest_predict(forest, data.part("test")).select("full_date", "label", "prediction")
+
+
+def train_forecaster(spark, folder, model_dir=None):
+    model_dir = model_dir or scratch_path(spark, "selected_model")
+    result = training.train_forecaster(star_of(spark, folder), model_dir=model_dir,
+                                       metrics_dir=scratch_path(spark, "model_metrics"))
+    return result.metrics
+
+
+def feature_importance(spark, folder):
+    return training.feature_importance(training.train_forecaster(star_of(spark, folder)))
+
+
+def persist_model(spark, folder, model_dir=None):
+    model, data = _linear(spark, folder)
+    model_dir = model_dir or scratch_path(spark, "linear_model")
+    model.save(model_dir)
+    loaded = models.LinearForecaster.load(spark, model_dir)
+    return loaded.predict(data.table).select("full_date", "prediction")
+
+
+def evaluate_saved_model(spark, folder, model_dir=None):
+    model, data = _linear(spark, folder)
+    model_dir = model_dir or scratch_path(spark, "linear_model")
+    model.save(model_dir)
+    loaded = models.LinearForecaster.load(spark, model_dir)
+    scored = loaded.predict(data.rows)
+    return models.regression_metrics(scored, "LinearRegression").select(
+        "model_name", "mae", "rmse", "r2", F.col("samples").alias("samples_evaluated"))
+
+
+def forecast(spark, folder):
+    model, data = _linear(spark, folder)
+    return forecasting.forecast_frozen(model, data.table, 7)
+
+
+def forecast_rolling(spark, folder):
+    model, data = _linear(spark, folder)
+    return forecasting.forecast_rolling(model, data.series, 7)
+
+
+def fit_linear_by_store(spark, folder):
+    return _linear(spark, folder, ("store_id",))[0].coefficients
+
+
+def store_forecasts(spark, folder):
+    model, data = _linear(spark, folder, ("store_id",))
+    return forecasting.forecast_frozen(model, data.table, 7)
