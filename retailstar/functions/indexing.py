@@ -23,11 +23,14 @@ def row_index(df: DataFrame, order_by: list, name: str = "index", partitions: in
     """
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = materialize(df.repartitionByRange(n, *order_by).sortWithinPartitions(*order_by))
-    positioned = ranged.select(
-        "*",
-        F.spark_partition_id().alias("_part"),
-        F.monotonically_increasing_id().alias("_mono"),
+    # Partition id and position are stored with the rows, so everything read from
+    # the stored copy afterwards is deterministic.
+    positioned = materialize(
+        df.repartitionByRange(n, *order_by).sortWithinPartitions(*order_by).select(
+            "*",
+            F.spark_partition_id().alias("_part"),
+            F.monotonically_increasing_id().alias("_mono"),
+        )
     )
     counts = positioned.groupBy("_part").agg(F.count(F.lit(1)).alias("_rows"))
     # One row per partition: bounded by the partition count, so the running sum and broadcast are cheap.

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from retailstar.operators import cleaning as cl
-from retailstar.operators import customer, features, forecasting, models, product, quality, revenue, store
+from retailstar.operators import customer, features, forecasting, models, product, quality, reports, revenue, store
 from retailstar.operators import warehouse as wh
 from retailstar.plans import training
 from retailstar.plans.star import build_star
@@ -392,3 +392,45 @@ def fit_linear_by_store(spark, folder):
 def store_forecasts(spark, folder):
     model, data = _linear(spark, folder, ("store_id",))
     return forecasting.forecast_frozen(model, data.table, 7)
+
+
+# ---- report datasets ----------------------------------------------------------
+
+def trend_summary(spark, folder):
+    return reports.trend_summary(monthly_revenue(spark, folder))
+
+
+def value_histogram(spark, folder):
+    return reports.value_histogram(customer_lifetime_value(spark, folder), "monthly_clv_estimate")
+
+
+def value_density(spark, folder):
+    return reports.value_density(customer_lifetime_value(spark, folder), "monthly_clv_estimate")
+
+
+def value_stats(spark, folder):
+    return reports.value_stats(customer_lifetime_value(spark, folder), "monthly_clv_estimate")
+
+
+def approx_value_quantiles(spark, folder):
+    return reports.approx_value_quantiles(customer_lifetime_value(spark, folder), "monthly_clv_estimate")
+
+
+def tier_mix(spark, folder):
+    return reports.tier_mix(customer_lifetime_value(spark, folder))
+
+
+def store_leaderboard(spark, folder):
+    return reports.store_leaderboard(store_ranking(spark, folder))
+
+
+def region_mix(spark, folder):
+    return reports.region_mix(store_ranking(spark, folder))
+
+
+def region_health(spark, folder):
+    return reports.region_health(region_performance(spark, folder))
+
+
+def column_profile(spark, folder):
+    return reports.column_profile(customer_lifetime_value(spark, folder))
