@@ -29,19 +29,19 @@ DATE_LAYOUTS = [
 
 def to_double(text: Column) -> Column:
     """Text to double; NULL unless the trimmed text is a finite decimal or scientific number."""
-    body = F.regexp_extract(text, _NUMBER, 1)
-    value = F.when(text.rlike(_NUMBER), body.try_cast("double"))
+    # Spark's cast trims surrounding white space itself, so the matched text casts directly.
+    value = F.when(text.rlike(_NUMBER), text.try_cast("double"))
     return F.when(~F.isnan(value) & (F.abs(value) != F.lit(float("inf"))), value)
 
 
 def to_int(text: Column) -> Column:
     """Text to int; NULL unless it is an optionally signed run of digits within int range."""
-    return F.when(text.rlike(_INTEGER), F.regexp_extract(text, _INTEGER, 1).try_cast("int"))
+    return F.when(text.rlike(_INTEGER), text.try_cast("int"))
 
 
 def to_long(text: Column) -> Column:
     """Text to bigint; NULL unless it is an optionally signed run of digits within range."""
-    return F.when(text.rlike(_INTEGER), F.regexp_extract(text, _INTEGER, 1).try_cast("bigint"))
+    return F.when(text.rlike(_INTEGER), text.try_cast("bigint"))
 
 
 def _days_in_month(year: Column, month: Column) -> Column:
@@ -66,9 +66,39 @@ def _layout_date(text: Column, regex: str, order: str) -> Column:
     return F.when(valid, F.make_date(y, m, d))
 
 
+def _valid_date(y: Column, m: Column, d: Column) -> Column:
+    ok = (y >= 1) & m.between(1, 12) & (d >= 1) & (d <= _days_in_month(y, m))
+    return F.when(ok, F.make_date(y, m, d))
+
+
+def _default_layouts(text: Column) -> Column:
+    """The seven default layouts, evaluated with three shape tests and one split.
+
+    Dash text d1-d2-yyyy is month-first (MM-dd-yyyy, M-d-yyyy) and day-first
+    only when both parts have two digits (dd-MM-yyyy); slash text d1/d2/yyyy is
+    month-first (M/d/yyyy, MM/dd/yyyy), else day-first (d/M/yyyy); yyyy-MM-dd is
+    read as written. The first reading that names a real day wins.
+    """
+    dash = text.rlike(r"^[0-9]{1,2}-[0-9]{1,2}-[0-9]{4}$")
+    slash = text.rlike(r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}$")
+    iso = text.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$")
+    parts = F.split(text, "[-/]")
+    a, b, c = (F.element_at(parts, i) for i in (1, 2, 3))
+    na, nb, nc = (x.try_cast("int") for x in (a, b, c))
+    two_digits = (F.length(a) == 2) & (F.length(b) == 2)
+    month_first = _valid_date(nc, na, nb)
+    day_first = _valid_date(nc, nb, na)
+    return (
+        F.when(dash, F.coalesce(month_first, F.when(two_digits, day_first)))
+        .when(slash, F.coalesce(month_first, day_first))
+        .when(iso, _valid_date(na, nb, nc))
+    )
+
+
 def parse_date(text: Column, layouts=None) -> Column:
     """Calendar day from text in the first matching layout, else NULL."""
-    layouts = DATE_LAYOUTS if layouts is None else layouts
+    if layouts is None:
+        return _default_layouts(text)
     return F.coalesce(*[_layout_date(text, regex, order) for _, regex, order in layouts])
 
 

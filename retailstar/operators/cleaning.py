@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from retailstar.functions.parsing import parse_midnight, to_double, to_int, to_long
+from retailstar.session import spread
 from retailstar.schema import CLEAN_FIELDS, DOUBLE_FIELDS, INT_FIELDS, RAW_FIELDS, TEXT_DEFAULT_FIELDS
 
 
@@ -90,6 +91,6 @@ def clean_sales(feed: DataFrame, store_count: int = 5) -> DataFrame:
     and the numbers by value, so it runs before the dates are replaced; every
     later step is a per-row projection, which makes the order equivalent.
     """
-    typed = dedupe_rows(cast_numeric(raw_lines(feed)))
+    typed = dedupe_rows(cast_numeric(spread(raw_lines(feed))))
     parsed = parse_dates(typed)
     return derive_fields(fill_defaults(assign_store(parsed, store_count))).select(*CLEAN_FIELDS)

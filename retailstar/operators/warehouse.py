@@ -140,7 +140,7 @@ def resolve_keys(clean: DataFrame, product: DataFrame, customer: DataFrame, loca
     date; when `calendar_days` is given it is kept only for days present there.
     """
     keyed = (
-        location_columns(clean).withColumnRenamed("postal_code", "_postal_text")
+        clean.withColumn("_postal_text", F.col("postal_code").cast("string"))
         .join(product.select("product_id", "product_key"), "product_id", "left")
         .join(customer.select("customer_id", "customer_key"), "customer_id", "left")
         .join(

@@ -13,10 +13,11 @@ from pyspark.sql import functions as F
 from retailstar.operators import cleaning as cl
 from retailstar.operators import customer, features, forecasting, models, product, quality, reports, revenue, store
 from retailstar.operators import warehouse as wh
-from retailstar.plans import training
+from retailstar.plans import etl, report, training
 from retailstar.plans.star import build_star
 from retailstar.schema import RAW_FIELDS, Star
 from retailstar.session import scratch_path
+from retailstar.sources import warehouse
 
 _STARS: dict = {}
 
@@ -434,3 +435,29 @@ def region_health(spark, folder):
 
 def column_profile(spark, folder):
     return reports.column_profile(customer_lifetime_value(spark, folder))
+
+
+# ---- warehouse jobs -------------------------------------------------------------
+
+# A representative caller query: revenue and lines per customer segment in one year.
+SEGMENT_YEAR_SQL = """
+SELECT c.segment, f.order_year, SUM(f.sales) AS revenue, COUNT(*) AS lines
+FROM sales_fact f JOIN dim_customer c ON f.customer_key = c.customer_key
+WHERE f.order_year = :year
+GROUP BY c.segment, f.order_year
+"""
+
+
+def run_sql(spark, folder, text=SEGMENT_YEAR_SQL, params=None):
+    return warehouse.run_sql(star_of(spark, folder), text, params or {"year": 2022})
+
+
+def refresh_warehouse(spark, folder, dest=None):
+    dest = dest or scratch_path(spark, "warehouse")
+    return etl.refresh_warehouse(feed(spark, folder), store_register(spark, folder), dest)
+
+
+def report_tables(spark, folder, out_dir=None, names=None):
+    out_dir = out_dir or scratch_path(spark, "report")
+    return report.report_tables(star_of(spark, folder), out_dir, names,
+                                options={"rfm_segments": {"as_of": FEED_AS_OF}, "churn_indicators": {"as_of": FEED_AS_OF}})

@@ -36,3 +36,15 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     """A fresh folder path under the shared checkpoint folder, for job outputs of one run."""
     base = checkpoint_dir(spark).rstrip("/")
     return f"{base}/retailstar-{uuid.uuid4().hex}/{name}"
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin rows over the cluster when a source yields fewer partitions than task slots.
+
+    A large input arrives as many files and splits and is left alone; a single
+    unsplittable file would otherwise run all per-row parsing in one task.
+    """
+    slots = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < slots:
+        return df.repartition(slots)
+    return df
