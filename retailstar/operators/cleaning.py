@@ -83,14 +83,17 @@ def derive_fields(lines: DataFrame) -> DataFrame:
     )
 
 
-def clean_sales(feed: DataFrame, store_count: int = 5) -> DataFrame:
+def clean_sales(feed: DataFrame, store_count: int = 5, keep_text: bool = False) -> DataFrame:
     """Raw feed to the 28 typed columns of a clean order line.
 
     Steps: cast numbers, parse dates, assign stores, drop exact repeats, fill
     defaults, derive calendar fields. Dedup compares the date text as delivered
     and the numbers by value, so it runs before the dates are replaced; every
     later step is a per-row projection, which makes the order equivalent.
+    With keep_text the delivered date text is kept as order_date_text and
+    ship_date_text, which together with the clean values identify a line.
     """
     typed = dedupe_rows(cast_numeric(spread(raw_lines(feed))))
-    parsed = parse_dates(typed)
-    return derive_fields(fill_defaults(assign_store(parsed, store_count))).select(*CLEAN_FIELDS)
+    parsed = parse_dates(typed, keep_text=keep_text)
+    extra = ["order_date_text", "ship_date_text"] if keep_text else []
+    return derive_fields(fill_defaults(assign_store(parsed, store_count))).select(*CLEAN_FIELDS, *extra)

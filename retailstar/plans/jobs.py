@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from retailstar.operators import cleaning as cl
 from retailstar.operators import customer, features, forecasting, models, product, quality, reports, revenue, store
 from retailstar.operators import warehouse as wh
-from retailstar.plans import etl, report, training
+from retailstar.plans import etl, merge, report, training
 from retailstar.plans.star import build_star
 from retailstar.schema import RAW_FIELDS, Star
 from retailstar.session import scratch_path
@@ -461,3 +461,17 @@ def report_tables(spark, folder, out_dir=None, names=None):
     out_dir = out_dir or scratch_path(spark, "report")
     return report.report_tables(star_of(spark, folder), out_dir, names,
                                 options={"rfm_segments": {"as_of": FEED_AS_OF}, "churn_indicators": {"as_of": FEED_AS_OF}})
+
+
+# ---- incremental merge ------------------------------------------------------------
+
+MERGE_CUTOFF = "2022-01-01 00:00:00"
+
+
+def incremental_star_merge(spark, folder, cutoff=MERGE_CUTOFF, runs=1):
+    lines = feed(spark, folder)
+    t = F.lit(cutoff).cast("timestamp")
+    star = build_star(lines.where(F.col("received_at") < t), store_register(spark, folder))
+    for _ in range(runs):
+        star = merge.merge_into_star(star, lines.where(F.col("received_at") >= t))
+    return star.dim_customer

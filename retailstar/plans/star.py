@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from retailstar.operators.cleaning import clean_sales
 from retailstar.operators import warehouse as wh
-from retailstar.schema import Star
+from retailstar.schema import CLEAN_FIELDS, Star
 from retailstar.session import materialize
 
 
@@ -18,7 +18,8 @@ def build_star(feed: DataFrame, store_master: DataFrame | None = None, store_cou
     by date, when its rows are numbered; downstream KPIs read that stored copy.
     """
     spark = feed.sparkSession
-    clean = materialize(clean_sales(feed, store_count))
+    lines = materialize(clean_sales(feed, store_count, keep_text=True))
+    clean = lines.select(*CLEAN_FIELDS)
     product = wh.dim_product(clean)
     customer = wh.dim_customer(clean)
     location = wh.dim_location(clean)
@@ -36,5 +37,5 @@ def build_star(feed: DataFrame, store_master: DataFrame | None = None, store_cou
         fact=fact,
         rejects=rejects,
         clean=clean,
-        extras={"keyed": keyed},
+        extras={"keyed": keyed, "lines": lines},
     )
