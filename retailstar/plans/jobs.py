@@ -16,7 +16,7 @@ from retailstar.operators import warehouse as wh
 from retailstar.plans import etl, merge, report, training
 from retailstar.plans.star import build_star
 from retailstar.schema import RAW_FIELDS, Star
-from retailstar.session import scratch_path
+from retailstar.session import scratch_path, spread
 from retailstar.sources import warehouse
 
 _STARS: dict = {}
@@ -262,7 +262,7 @@ def store_category_rank(spark, folder):
 # ---- data quality -----------------------------------------------------------
 
 def date_parse_report(spark, folder):
-    return quality.date_parse_report(feed(spark, folder))
+    return quality.date_parse_report(spread(feed(spark, folder)))
 
 
 def duplicate_keys(spark, folder):
