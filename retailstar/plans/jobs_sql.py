@@ -372,7 +372,7 @@ _PC = """(SELECT c.customer_id, c.customer_name, c.segment, c.customer_key,
  FROM fact f JOIN dim_customer c USING (customer_key) JOIN dim_date d USING (date_key)
  GROUP BY c.customer_id, c.customer_name, c.segment, c.customer_key)"""
 
-CUSTOMER_LIFETIME_VALUE_SQL = with_star(f"""
+_CLV_TAIL = f"""
 SELECT customer_id, customer_name, segment, ORDERS AS total_orders, QTY AS total_items_purchased,
        REV AS total_revenue, PROFIT AS total_profit_contribution, first_day AS first_purchase_date,
        last_day AS last_purchase_date, {rdiv('REV', 'N')} AS avg_order_value,
@@ -381,7 +381,8 @@ SELECT customer_id, customer_name, segment, ORDERS AS total_orders, QTY AS total
             ELSE CAST(REV AS DOUBLE) END AS monthly_clv_estimate,
        CASE WHEN ORDERS >= 5 AND REV >= 1000 THEN 'Platinum' WHEN ORDERS >= 3 AND REV >= 500 THEN 'Gold'
             WHEN ORDERS >= 2 AND REV >= 200 THEN 'Silver' ELSE 'Bronze' END AS customer_tier
-FROM {_PC} ORDER BY total_revenue DESC""")
+FROM {_PC}"""
+CUSTOMER_LIFETIME_VALUE_SQL = with_star(_CLV_TAIL + "\nORDER BY total_revenue DESC")
 
 TOP_CUSTOMERS_SQL = with_star(f"""
 SELECT customer_id, customer_name, segment, REV AS total_revenue, ORDERS AS total_orders, QTY AS total_items,
@@ -556,3 +557,88 @@ SELECT store_name, region, category, category_revenue, category_units, category_
        {rpct('category_profit', 'category_revenue')} AS category_margin_pct,
        CAST(RANK() OVER (PARTITION BY store_key ORDER BY category_revenue DESC) AS INTEGER) AS category_rank_in_store
 FROM g ORDER BY store_name, category_revenue DESC""")
+
+# ---- data quality ---------------------------------------------------------------
+
+DATE_PARSE_REPORT_SQL = f"""
+WITH c AS (SELECT COUNT(*) AS total_rows, COUNT({_date('order_date')}) AS o, COUNT({_date('ship_date')}) AS s FROM feed_lines),
+r AS (SELECT 'order_date' AS column_name, total_rows, o AS parsed FROM c
+      UNION ALL SELECT 'ship_date', total_rows, s FROM c)
+SELECT column_name, total_rows, parsed, total_rows - parsed AS failed,
+       {rpct('parsed', 'total_rows', 1)} AS parsed_pct, {rpct('total_rows - parsed', 'total_rows', 1)} AS failed_pct
+FROM r"""
+
+ORPHAN_KEY_REPORT_SQL = with_star("""
+, k AS (SELECT COUNT(*) FILTER (WHERE order_id IS NULL) AS a, COUNT(*) FILTER (WHERE product_key IS NULL) AS b,
+               COUNT(*) FILTER (WHERE customer_key IS NULL) AS c, COUNT(*) FILTER (WHERE location_key IS NULL) AS d,
+               COUNT(*) FILTER (WHERE date_key IS NULL) AS e, COUNT(*) FILTER (WHERE store_key IS NULL) AS f,
+               COUNT(*) FILTER (WHERE order_id IS NULL OR product_key IS NULL OR customer_key IS NULL
+                                OR location_key IS NULL OR date_key IS NULL OR store_key IS NULL) AS g
+        FROM keyed)
+SELECT 'order_id' AS check_name, a AS null_count FROM k UNION ALL SELECT 'product_key', b FROM k
+UNION ALL SELECT 'customer_key', c FROM k UNION ALL SELECT 'location_key', d FROM k
+UNION ALL SELECT 'date_key', e FROM k UNION ALL SELECT 'store_key', f FROM k
+UNION ALL SELECT 'rejected_lines', g FROM k""")
+
+DUPLICATE_KEYS_SQL = with_clean("""
+SELECT 'product' AS key_type, product_id AS business_key, COUNT(*) AS line_count,
+       COUNT(DISTINCT [category, sub_category, product_name]) AS attribute_versions
+FROM clean_lines WHERE product_id IS NOT NULL GROUP BY product_id HAVING COUNT(*) >= 2
+UNION ALL
+SELECT 'customer', customer_id, COUNT(*), COUNT(DISTINCT [customer_name, segment])
+FROM clean_lines WHERE customer_id IS NOT NULL GROUP BY customer_id HAVING COUNT(*) >= 2""")
+
+# ---- forecasting series (exact parts) ---------------------------------------------
+
+_DAILY = "SELECT CAST(order_date AS DATE) AS full_date, CAST(SUM(sales) AS DOUBLE) AS total_sales FROM fact GROUP BY 1"
+
+DAILY_SALES_SQL = with_star(_DAILY)
+
+LAG_FEATURES_SQL = with_star(f"""
+, s AS ({_DAILY})
+SELECT full_date, total_sales, LAG(total_sales, 1) OVER (ORDER BY full_date) AS lag_1,
+       LAG(total_sales, 7) OVER (ORDER BY full_date) AS lag_7
+FROM s""")
+
+CALENDAR_FEATURES_SQL = with_star(f"""
+, s AS ({_DAILY})
+SELECT full_date, CAST(month(full_date) AS INTEGER) AS month, CAST(isodow(full_date) - 1 AS INTEGER) AS day_of_week,
+       CAST(isodow(full_date) IN (6, 7) AS INTEGER) AS is_weekend
+FROM s""")
+
+CHRONOLOGICAL_SPLIT_SQL = with_star(f"""
+, s AS ({_DAILY}),
+f AS (SELECT full_date, ROW_NUMBER() OVER (ORDER BY full_date) AS rn FROM s),
+t AS (SELECT full_date, rn - 30 AS pos FROM f WHERE rn > 30)
+SELECT full_date, CASE WHEN pos <= floor((SELECT COUNT(*) FROM t) * 0.8) THEN 'train' ELSE 'test' END AS split
+FROM t""")
+
+# ---- report datasets (exact parts) -------------------------------------------------
+
+TIER_MIX_SQL = with_star(f"""
+, clv AS ({_CLV_TAIL}),
+t AS (SELECT customer_tier, COUNT(*) AS customers FROM clv GROUP BY customer_tier)
+SELECT customer_tier, customers, {rpct('customers', 'SUM(customers) OVER ()', 1)} AS share_pct FROM t""")
+
+_RANKED = STORE_RANKING_SQL[len("WITH " + STAR_CTE):]
+
+REGION_MIX_SQL = with_star(_RANKED.replace("SELECT *, CAST(RANK()", "SELECT *, CAST(RANK()", 1).split("\nSELECT *, CAST(RANK()")[0] + f"""
+, g AS (SELECT region, CAST(SUM(total_revenue) AS DECIMAL(25,2)) AS total_revenue FROM m GROUP BY region)
+SELECT region, total_revenue, {rpct('total_revenue', 'SUM(total_revenue) OVER ()', 1)} AS share_pct FROM g""")
+
+STORE_LEADERBOARD_SQL = with_star(_RANKED.split("\nSELECT *, CAST(RANK()")[0] + """
+, top AS (SELECT store_id, store_name, total_revenue FROM m ORDER BY total_revenue DESC, store_id LIMIT 15)
+SELECT store_id, store_name, total_revenue,
+       CASE WHEN MAX(total_revenue) OVER () = MIN(total_revenue) OVER () THEN 0.0
+            ELSE CAST(total_revenue - MIN(total_revenue) OVER () AS DOUBLE)
+                 / CAST(MAX(total_revenue) OVER () - MIN(total_revenue) OVER () AS DOUBLE) END AS revenue_scaled
+FROM top""")
+
+_REGIONS = REGION_PERFORMANCE_SQL[len("WITH " + STAR_CTE):]
+
+REGION_HEALTH_SQL = with_star(_REGIONS.split("\nSELECT region, store_count")[0] + f"""
+SELECT region, total_profit, {rpct('total_profit', 'total_revenue')} AS profit_margin_pct,
+       CASE WHEN total_profit >= 0 THEN 'gain' ELSE 'loss' END AS profit_band,
+       CASE WHEN {rpct('total_profit', 'total_revenue')} >= 20 THEN 'high'
+            WHEN {rpct('total_profit', 'total_revenue')} >= 10 THEN 'medium' ELSE 'low' END AS margin_band
+FROM r""")
