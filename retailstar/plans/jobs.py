@@ -470,7 +470,7 @@ MERGE_CUTOFF = "2022-01-01 00:00:00"
 
 def incremental_star_merge(spark, folder, cutoff=MERGE_CUTOFF, runs=1):
     lines = feed(spark, folder)
-    t = F.lit(cutoff).cast("timestamp")
+    t = F.lit(cutoff).cast("timestamp_ntz")
     star = build_star(lines.where(F.col("received_at") < t), store_register(spark, folder))
     for _ in range(runs):
         star = merge.merge_into_star(star, lines.where(F.col("received_at") >= t))
