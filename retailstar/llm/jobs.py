@@ -4,7 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from retailstar.llm.decontamination import contaminations
 from retailstar.llm.near_duplicates import near_duplicates
+from retailstar.llm.quality_rules import quality_rules
+from retailstar.llm.repeats import remove_repeats
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -14,3 +17,18 @@ def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 def near_duplicate_classes(spark: SparkSession, folder: str) -> DataFrame:
     """Near-duplicate classes of all documents, over distinct runs of four words at a similarity of 0.8."""
     return near_duplicates(_table(spark, folder, "documents"), shingle_words=4, percent=80)
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without passages of 100 bytes that occur earlier in the corpus."""
+    return remove_repeats(_table(spark, folder, "documents").select("doc_id", "text")).select("doc_id", "repeats.*")
+
+
+def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality measures and verdict of every document, with cutoffs chosen on the labelled ones."""
+    return quality_rules(_table(spark, folder, "documents"), _table(spark, folder, "labels"))
+
+
+def leaked_benchmark_items(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents that contain a benchmark item, word for word or with a few edits."""
+    return contaminations(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))

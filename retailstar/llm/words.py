@@ -44,6 +44,11 @@ def _power(base: int, n: int) -> np.ndarray:
     return known[:n]
 
 
+def powers(n: int) -> tuple[np.ndarray, np.ndarray]:
+    """The first n powers of the hash base and of its inverse."""
+    return _power(_BASE, n), _power(_INVERSE, n)
+
+
 def mix(x: np.ndarray) -> np.ndarray:
     """A bijective scrambling of 64-bit numbers, so that every output bit depends on every input bit."""
     x = x ^ (x >> np.uint64(31))
