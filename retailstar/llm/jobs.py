@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
 from retailstar.llm.decontamination import contaminations
 from retailstar.llm.near_duplicates import near_duplicates
+from retailstar.llm.packing import packed_sequences
 from retailstar.llm.quality_rules import quality_rules
 from retailstar.llm.repeats import remove_repeats
 
@@ -32,3 +35,8 @@ def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
 def leaked_benchmark_items(spark: SparkSession, folder: str) -> DataFrame:
     """Documents that contain a benchmark item, word for word or with a few edits."""
     return contaminations(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+
+
+def training_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents as pieces of sequences of 1024 tokens, with the tokenizer file in $TOKENIZER_DIR."""
+    return packed_sequences(_table(spark, folder, "documents"), os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
