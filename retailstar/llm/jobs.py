@@ -4,19 +4,32 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from retailstar.llm.decontamination import contaminations
+from retailstar.llm.line_quality import fit_line_quality, score_line_quality
 from retailstar.llm.near_duplicates import near_duplicates
 from retailstar.llm.packing import packed_sequences
 from retailstar.llm.quality_rules import quality_rules
 from retailstar.llm.repeats import remove_repeats
+from retailstar.llm.toxicity import fit_toxicity, score_toxicity
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
+def _fold(folds: int) -> Column:
+    """A document's fold, which decides whether its label may be learnt from."""
+    return F.crc32(F.col("doc_id").cast("string")) % folds
+
+
+def _judged(scored: DataFrame, held_out: Column) -> DataFrame:
+    return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"),
+                         *[c for c in scored.columns if c not in ("doc_id", "score")])
+
+
 def near_duplicate_classes(spark: SparkSession, folder: str) -> DataFrame:
     """Near-duplicate classes of all documents, over distinct runs of four words at a similarity of 0.8."""
     return near_duplicates(_table(spark, folder, "documents"), shingle_words=4, percent=80)
@@ -40,3 +53,17 @@ def leaked_benchmark_items(spark: SparkSession, folder: str) -> DataFrame:
 def training_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """All documents as pieces of sequences of 1024 tokens, with the tokenizer file in $TOKENIZER_DIR."""
     return packed_sequences(_table(spark, folder, "documents"), os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality of every document by its lines; labels of one fold in four are held out."""
+    documents, labels = _table(spark, folder, "documents"), _table(spark, folder, "labels")
+    held_out = _fold(4) == 2
+    return _judged(score_line_quality(documents, fit_line_quality(documents, labels.where(~held_out))), held_out)
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity of every document and its offending sentences; labels of one fold in three are held out."""
+    documents, labels = _table(spark, folder, "documents"), _table(spark, folder, "labels")
+    held_out = _fold(3) == 1
+    return _judged(score_toxicity(documents, fit_toxicity(documents, labels.where(~held_out))), held_out)
