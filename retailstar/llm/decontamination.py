@@ -21,8 +21,9 @@ from retailstar.llm.words import mix, random_words, text_chunks, words
 
 STEPS = 64
 WALKS = 2
-#: Samples of eight steps from each walk.
+#: Samples from each walk, and steps in each. More steps make chance hits rarer, more samples make up for it.
 SAMPLES = 4
+PICKED = 12
 #: A walk of STEPS steps reads about half as many bytes, and hardly ever more than this.
 REACH = 46
 #: Bytes of item text that are searched for in one pass over the documents, and held by every task.
@@ -30,8 +31,9 @@ BLOCK_BYTES = 4 << 20
 
 _random = np.random.Generator(np.random.PCG64(51))
 _MOVES = _random.integers(0, 2, (WALKS, STEPS, 256)).astype(np.int32)
-_PICKED = np.stack([np.sort(_random.choice(STEPS, 8, replace=False)) for _ in range(WALKS * SAMPLES)])
+_PICKED = np.stack([np.sort(_random.choice(STEPS, PICKED, replace=False)) for _ in range(WALKS * SAMPLES)])
 _SALTS = random_words(52, WALKS * SAMPLES)
+_FACTOR = np.uint64(0x9E3779B97F4A7C15)
 _PLAIN = np.arange(256, dtype=np.uint8)
 _PLAIN[65:91] += 32
 _PLAIN[9:14] = 32
@@ -48,7 +50,7 @@ def window_keys(data: np.ndarray, starts: np.ndarray) -> np.ndarray:
             seen = data[at]
             for i in samples:
                 if step in _PICKED[i]:
-                    keys[i] = (keys[i] << np.uint64(8)) | seen
+                    keys[i] = keys[i] * _FACTOR + seen
             at += _MOVES[walk, step][seen]
     return mix(keys ^ _SALTS[:, None])
 
@@ -97,12 +99,13 @@ class ItemIndex:
         joined = np.concatenate(keys)
         order = np.argsort(joined)
         self.keys, self.owners, self.offsets = joined[order], np.concatenate(owners)[order], np.concatenate(offsets)[order]
+        self._maybe = np.zeros(1 << 22, dtype=bool)
+        self._maybe[self.keys >> np.uint64(42)] = True
 
     def hits(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Pairs (window, entry) with the same key."""
-        at = np.searchsorted(self.keys, keys)
-        window = np.flatnonzero(self.keys[np.minimum(at, len(self.keys) - 1)] == keys)
-        first, last = at[window], np.searchsorted(self.keys, keys[window], side="right")
+        window = np.flatnonzero(self._maybe[keys >> np.uint64(42)])
+        first, last = (np.searchsorted(self.keys, keys[window], side=side) for side in ("left", "right"))
         counts = last - first
         entry = np.repeat(first - np.concatenate([[0], np.cumsum(counts)[:-1]]), counts) + np.arange(counts.sum())
         return np.repeat(window, counts), entry

@@ -8,11 +8,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from retailstar.llm.decontamination import contaminations
+from retailstar.llm.licenses import license_notices
 from retailstar.llm.line_quality import fit_line_quality, score_line_quality
 from retailstar.llm.near_duplicates import near_duplicates
 from retailstar.llm.packing import packed_sequences
 from retailstar.llm.quality_rules import quality_rules
 from retailstar.llm.repeats import remove_repeats
+from retailstar.llm.sharding import shard_documents
 from retailstar.llm.toxicity import fit_toxicity, score_toxicity
 
 
@@ -67,3 +69,18 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     documents, labels = _table(spark, folder, "documents"), _table(spark, folder, "labels")
     held_out = _fold(3) == 1
     return _judged(score_toxicity(documents, fit_toxicity(documents, labels.where(~held_out))), held_out)
+
+
+def licensed_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """License notices that documents carry, and where."""
+    return license_notices(_table(spark, folder, "documents"))
+
+
+def document_shards(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents in 16 shards of equal row counts, each compact in language, source and length.
+
+    law names what the shards keep equal; grown_shard, where a row would go with one more shard, is
+    null because all runs would move.
+    """
+    shards = shard_documents(_table(spark, folder, "documents"), ["lang", "source", "n_chars"])
+    return shards.withColumns({"law": F.lit("rows"), "grown_shard": F.lit(None).cast("int")})
