@@ -2,22 +2,58 @@
 
 from __future__ import annotations
 
+import os
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
+from retailstar.llm.decontamination import contaminations
 from retailstar.llm.near_duplicates import near_duplicates
+from retailstar.llm.packing import packed_sequences
+from retailstar.llm.quality_rules import quality_rules
+from retailstar.llm.repeats import remove_repeats
 from retailstar.llm.scratch import Scratch
 
 
+def _only(docs: DataFrame, kept: DataFrame) -> DataFrame:
+    """The rows of docs whose doc_id, null included, is in kept."""
+    kept = kept.select(kept["doc_id"].alias("_kept")).distinct()
+    return docs.join(kept, docs["doc_id"].eqNullSafe(kept["_kept"]), "left_semi")
+
+
+def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Drop documents that break a quality rule; cutoffs come from the labels table of sf_dir."""
+    return _only(docs, quality_rules(docs, spark.read.parquet(f"{sf_dir}/labels.parquet")).where("kept"))
+
+
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the smallest doc_id of every group of near duplicates."""
-    kept = near_duplicates(docs).where("kept").select("doc_id").distinct()
-    return docs.join(kept, docs["doc_id"].eqNullSafe(kept["doc_id"]), "left_semi")
+    return _only(docs, near_duplicates(docs).where("kept"))
+
+
+def cut_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Cut passages that occur earlier out of the texts, and drop documents of which nothing is left."""
+    cut = remove_repeats(docs)
+    return cut.where("repeats.n_removed = 0 or text rlike '[^\\\\x20\\\\x09-\\\\x0D]'").select(docs.columns)
+
+
+def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Drop documents that contain an item of the benchmark table of sf_dir."""
+    leaks = contaminations(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet")).select("doc_id").distinct()
+    return docs.join(leaks, "doc_id", "left_anti").select(docs.columns)
+
+
+def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Place all documents in sequences of 1024 tokens, with the tokenizer file in $TOKENIZER_DIR."""
+    return packed_sequences(docs, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
 
 
 STAGES: list[tuple[str, Callable[[SparkSession, DataFrame, str], DataFrame]]] = [
+    ("quality rules", drop_low_quality),
     ("near duplicates", drop_near_duplicates),
+    ("repeated passages", cut_repeats),
+    ("benchmark decontamination", drop_contaminated),
+    ("packing", pack_sequences),
 ]
 
 

@@ -16,6 +16,7 @@ from retailstar.llm.quality_rules import quality_rules
 from retailstar.llm.repeats import remove_repeats
 from retailstar.llm.sharding import shard_documents
 from retailstar.llm.toxicity import fit_toxicity, score_toxicity
+from retailstar.llm.web_archives import archived_pages
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -84,3 +85,8 @@ def document_shards(spark: SparkSession, folder: str) -> DataFrame:
     """
     shards = shard_documents(_table(spark, folder, "documents"), ["lang", "source", "n_chars"])
     return shards.withColumns({"law": F.lit("rows"), "grown_shard": F.lit(None).cast("int")})
+
+
+def archived_page_records(spark: SparkSession, folder: str) -> DataFrame:
+    """What the web archives of all pages hold, after writing them and reading them back."""
+    return archived_pages(_table(spark, folder, "pages"))
