@@ -28,6 +28,9 @@ RULES = {
 #: Cutoffs from the most lenient to the strictest.
 CUTOFFS = [0.9, 0.8, 0.7, 0.6, 0.5, 0.4, 0.3, 0.25, 0.2, 0.15, 0.12, 0.1, 0.08, 0.06, 0.05, 0.04, 0.03, 0.02]
 
+#: A good document lost weighs as much as so many bad ones kept.
+GOOD_WEIGHT = 10
+
 _SPACE = r"[\x20\x09-\x0D]+"
 _SYMBOLS = r"[#*$%&|<>]"
 
@@ -117,8 +120,8 @@ def _share(rule: str) -> Column:
 def choose_cutoffs(measured: DataFrame, labels: DataFrame, risk: float, error: float) -> DataFrame:
     """stratum, cutoffs (map of rule to cutoff): the rules that hold in a stratum.
 
-    Among the cutoffs that pass, the one with the largest surplus of bad over good documents
-    rejected is taken, the most lenient one on a tie; a rule that gains nothing is left out.
+    Among the cutoffs that pass, the one that gains most is taken, the most lenient one on a tie: a
+    bad document rejected counts 1, a good one -GOOD_WEIGHT. A rule that gains nothing is left out.
     The table has one row per stratum.
     """
     known = labels.where("quality is not null").groupBy("doc_id").agg(F.min("quality").alias("quality"))
@@ -145,7 +148,7 @@ def choose_cutoffs(measured: DataFrame, labels: DataFrame, risk: float, error: f
         }).where(F.col("try") <= len(CUTOFFS)))
     tests = F.greatest(F.lit(1), held_out.select("stratum", "rule").distinct().agg(F.count("rule")).scalar())
     passed = log_binomial_tail(F.col("good"), F.col("n"), risk) <= F.log(F.lit(error) / tests)
-    gain = F.col("bad") - F.col("good")
+    gain = F.col("bad") - GOOD_WEIGHT * F.col("good")
     best = (
         tried.withColumn("passed", F.min(passed).over(group.orderBy("try"))).where("passed")
         .withColumn("gain", gain).where("gain > 0")
@@ -159,7 +162,7 @@ def base_failed() -> Column:
     return (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words"))
 
 
-def quality_rules(documents: DataFrame, labels: DataFrame, risk: float = 0.01, error: float = 0.05) -> DataFrame:
+def quality_rules(documents: DataFrame, labels: DataFrame, risk: float = 0.02, error: float = 0.05) -> DataFrame:
     """Judge every document by fixed base rules and by cutoffs with a bounded false rejection rate.
 
     documents: doc_id, text, lang (the stratum); labels: doc_id, quality (1 good, 0 bad, null unknown).
