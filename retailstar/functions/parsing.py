@@ -17,13 +17,13 @@ _INTEGER = r"^\s*([+-]?[0-9]+)\s*$"
 # Date layouts tried in this order; the first that matches the whole text and
 # names a real calendar day wins. Each entry: (layout, regex, group order).
 DATE_LAYOUTS = [
-    ("MM-dd-yyyy", r"^([0-9]{2})-([0-9]{2})-([0-9]{4})$", "mdy"),
-    ("M-d-yyyy", r"^([0-9]{1,2})-([0-9]{1,2})-([0-9]{4})$", "mdy"),
-    ("M/d/yyyy", r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4})$", "mdy"),
-    ("MM/dd/yyyy", r"^([0-9]{2})/([0-9]{2})/([0-9]{4})$", "mdy"),
-    ("yyyy-MM-dd", r"^([0-9]{4})-([0-9]{2})-([0-9]{2})$", "ymd"),
-    ("dd-MM-yyyy", r"^([0-9]{2})-([0-9]{2})-([0-9]{4})$", "dmy"),
-    ("d/M/yyyy", r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4})$", "dmy"),
+    ("MM-dd-yyyy", r"^([0-9]{2})-([0-9]{2})-([0-9]{4})\z", "mdy"),
+    ("M-d-yyyy", r"^([0-9]{1,2})-([0-9]{1,2})-([0-9]{4})\z", "mdy"),
+    ("M/d/yyyy", r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4})\z", "mdy"),
+    ("MM/dd/yyyy", r"^([0-9]{2})/([0-9]{2})/([0-9]{4})\z", "mdy"),
+    ("yyyy-MM-dd", r"^([0-9]{4})-([0-9]{2})-([0-9]{2})\z", "ymd"),
+    ("dd-MM-yyyy", r"^([0-9]{2})-([0-9]{2})-([0-9]{4})\z", "dmy"),
+    ("d/M/yyyy", r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4})\z", "dmy"),
 ]
 
 
@@ -31,7 +31,8 @@ def to_double(text: Column) -> Column:
     """Text to double; NULL unless the trimmed text is a finite decimal or scientific number."""
     # Spark's cast trims surrounding white space itself, so the matched text casts directly.
     value = F.when(text.rlike(_NUMBER), text.try_cast("double"))
-    return F.when(~F.isnan(value) & (F.abs(value) != F.lit(float("inf"))), value)
+    # Adding zero turns -0 into 0, which grouping would otherwise tell apart in a stream.
+    return F.when(~F.isnan(value) & (F.abs(value) != F.lit(float("inf"))), value + F.lit(0.0))
 
 
 def to_int(text: Column) -> Column:
@@ -79,9 +80,9 @@ def _default_layouts(text: Column) -> Column:
     month-first (M/d/yyyy, MM/dd/yyyy), else day-first (d/M/yyyy); yyyy-MM-dd is
     read as written. The first reading that names a real day wins.
     """
-    dash = text.rlike(r"^[0-9]{1,2}-[0-9]{1,2}-[0-9]{4}$")
-    slash = text.rlike(r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}$")
-    iso = text.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$")
+    dash = text.rlike(r"^[0-9]{1,2}-[0-9]{1,2}-[0-9]{4}\z")
+    slash = text.rlike(r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}\z")
+    iso = text.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z")
     parts = F.split(text, "[-/]")
     a, b, c = (F.element_at(parts, i) for i in (1, 2, 3))
     na, nb, nc = (x.try_cast("int") for x in (a, b, c))

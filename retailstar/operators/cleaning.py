@@ -8,11 +8,10 @@ before they cross the network.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from retailstar.functions.parsing import parse_midnight, to_double, to_int, to_long
-from retailstar.session import spread
 from retailstar.schema import CLEAN_FIELDS, DOUBLE_FIELDS, INT_FIELDS, RAW_FIELDS, TEXT_DEFAULT_FIELDS
 
 
@@ -83,17 +82,21 @@ def derive_fields(lines: DataFrame) -> DataFrame:
     )
 
 
-def clean_sales(feed: DataFrame, store_count: int = 5, keep_text: bool = False) -> DataFrame:
+def line_id() -> Column:
+    """A digest of the 21 cast fields: equal for lines that de-duplication takes for the same, NULLs apart from values."""
+    return F.unhex(F.sha2(F.to_json(F.struct(*RAW_FIELDS)), 256))
+
+
+def clean_sales(feed: DataFrame, store_count: int = 5, keep_id: bool = False) -> DataFrame:
     """Raw feed to the 28 typed columns of a clean order line.
 
     Steps: cast numbers, parse dates, assign stores, drop exact repeats, fill
     defaults, derive calendar fields. Dedup compares the date text as delivered
     and the numbers by value, so it runs before the dates are replaced; every
     later step is a per-row projection, which makes the order equivalent.
-    With keep_text the delivered date text is kept as order_date_text and
-    ship_date_text, which together with the clean values identify a line.
+    With keep_id the line's digest is kept as line_id, to tell later which lines were seen.
     """
-    typed = dedupe_rows(cast_numeric(spread(raw_lines(feed))))
-    parsed = parse_dates(typed, keep_text=keep_text)
-    extra = ["order_date_text", "ship_date_text"] if keep_text else []
+    typed = dedupe_rows(cast_numeric(raw_lines(feed)))
+    parsed = parse_dates(typed.withColumn("line_id", line_id()) if keep_id else typed)
+    extra = ["line_id"] if keep_id else []
     return derive_fields(fill_defaults(assign_store(parsed, store_count))).select(*CLEAN_FIELDS, *extra)

@@ -27,12 +27,20 @@ def daily_sales(star: Star, by=()) -> DataFrame:
     """One row per (series, day) with fact lines: full_date and total_sales (exact cents, then double)."""
     lines = star.fact
     if "store_id" in by:
-        lines = lines.join(F.broadcast(star.dim_store.select("store_key", "store_id")), "store_key")
+        lines = lines.join(star.dim_store.select("store_key", "store_id"), "store_key")
     return lines.groupBy(*by, F.to_date("order_date").alias("full_date")).agg(
         F.sum("sales").cast("double").alias("total_sales")
     )
 
 
+def daily_sales_filled(series: DataFrame) -> DataFrame:
+    """The global series with a zero for days without sales, and lags and rolling means over calendar days."""
+    days = series.agg(F.min("full_date").alias("a"), F.max("full_date").alias("b")).where("a is not null").select(
+        F.explode(F.sequence("a", "b")).alias("full_date"))
+    filled = days.join(series, "full_date", "left").fillna(0.0, ["total_sales"])
+    return rolling_features(lag_features(filled))
+
+
 def _ordered(by):
     return Window.partitionBy(*by).orderBy("full_date")
 

@@ -128,6 +128,35 @@ def category_trend(star: Star) -> DataFrame:
     ).orderBy("year", "month", F.desc("category_revenue"))
 
 
+def _basket_pairs(star: Star) -> DataFrame:
+    """order_id, k1 < k2 and pair_revenue of every two products of an order."""
+    basket = star.fact.groupBy("order_id", "product_key").agg(
+        F.count(F.lit(1)).alias("n"), F.sum("sales").cast(M.MONEY_SUM).alias("s")
+    )
+    left = basket.select("order_id", F.col("product_key").alias("k1"), F.col("n").alias("n1"), F.col("s").alias("s1"))
+    right = basket.select(F.col("order_id").alias("o2"), F.col("product_key").alias("k2"), F.col("n").alias("n2"), F.col("s").alias("s2"))
+    return left.join(right, (F.col("order_id") == F.col("o2")) & (F.col("k1") < F.col("k2"))).select(
+        "order_id", "k1", "k2", (F.col("s1") * F.col("n2") + F.col("s2") * F.col("n1")).alias("pair_revenue")
+    )
+
+
+def product_affinity_by_key(star: Star, min_orders: int = 2) -> DataFrame:
+    """All pairs of products bought together in at least `min_orders` orders, by product id.
+
+    Product keys follow the byte order of product ids, so the lower id comes first. Names are joined
+    to the surviving pairs only.
+    """
+    agg = _basket_pairs(star).groupBy("k1", "k2").agg(
+        F.count(F.lit(1)).alias("times_bought_together"), F.sum("pair_revenue").cast(M.MONEY_SUM).alias("combined_revenue")
+    ).where(F.col("times_bought_together") >= min_orders)
+    for i in (1, 2):
+        agg = agg.join(star.dim_product.select(
+            F.col("product_key").alias(f"k{i}"), F.col("product_id").alias(f"product_id_{i}"),
+            F.col("product_name").alias(f"product_{i}"), F.col("category").alias(f"category_{i}")), f"k{i}")
+    return agg.select("product_id_1", "product_id_2", "product_1", "product_2", "category_1", "category_2",
+                      "times_bought_together", "combined_revenue")
+
+
 def product_affinity(star: Star, k: int = 20, min_orders: int = 2) -> DataFrame:
     """Products bought together in one order at least `min_orders` times, with combined revenue; top k.
 
@@ -136,14 +165,7 @@ def product_affinity(star: Star, k: int = 20, min_orders: int = 2) -> DataFrame:
     product) with their count n and sales s, so an order contributes one row per
     product pair and the pair's line-level revenue is s1 x n2 + s2 x n1.
     """
-    basket = star.fact.groupBy("order_id", "product_key").agg(
-        F.count(F.lit(1)).alias("n"), F.sum("sales").cast(M.MONEY_SUM).alias("s")
-    )
-    left = basket.select("order_id", F.col("product_key").alias("k1"), F.col("n").alias("n1"), F.col("s").alias("s1"))
-    right = basket.select(F.col("order_id").alias("o2"), F.col("product_key").alias("k2"), F.col("n").alias("n2"), F.col("s").alias("s2"))
-    pairs = left.join(right, (F.col("order_id") == F.col("o2")) & (F.col("k1") < F.col("k2"))).select(
-        "order_id", "k1", "k2", (F.col("s1") * F.col("n2") + F.col("s2") * F.col("n1")).alias("pair_revenue")
-    )
+    pairs = _basket_pairs(star)
     names = star.dim_product.select("product_key", "product_name", "category")
     named = (
         pairs.join(names.select(F.col("product_key").alias("k1"), F.col("product_name").alias("product_1"), F.col("category").alias("category_1")), "k1")

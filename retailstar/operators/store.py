@@ -1,7 +1,6 @@
 """Store and geography KPIs over a star's fact.
 
-The store dimension is a small register (it does not grow with sales), so it is
-broadcast; rank and mean windows run over per-store or per-region aggregates.
+Rank and mean windows run over per-store or per-region aggregates.
 Means used in comparisons are kept as exact sums and counts and compared by
 cross-multiplication, so no rounded mean decides a label.
 """
@@ -18,7 +17,7 @@ STORE = ["store_id", "store_name", "region"]
 
 
 def _with_store(star: Star) -> DataFrame:
-    return star.fact.join(F.broadcast(star.dim_store), "store_key")
+    return star.fact.join(star.dim_store, "store_key")
 
 
 def _store_metrics(star: Star) -> DataFrame:
@@ -54,9 +53,8 @@ def store_ranking(star: Star) -> DataFrame:
     ).orderBy(F.desc("total_revenue"), "store_id")
 
 
-def region_performance(star: Star) -> DataFrame:
-    """Per store region: stores, revenue, units, lines, customers, profit, margin, share, revenue per store, rank."""
-    agg = _with_store(star).groupBy("region").agg(
+def _per_region(lines: DataFrame) -> DataFrame:
+    agg = lines.groupBy("region").agg(
         F.count_distinct("store_key").alias("store_count"),
         M.rev().alias("total_revenue"), M.qty().alias("total_units_sold"), M.lines().alias("transaction_count"),
         F.count_distinct("customer_key").alias("unique_customers"), M.profit().alias("total_profit"),
@@ -73,6 +71,17 @@ def region_performance(star: Star) -> DataFrame:
     ).orderBy(F.desc("total_revenue"))
 
 
+def region_performance(star: Star) -> DataFrame:
+    """Per store region: stores, revenue, units, lines, customers, profit, margin, share, revenue per store, rank."""
+    return _per_region(_with_store(star))
+
+
+def region_performance_by_location(star: Star) -> DataFrame:
+    """The same per region of the shipping place, which shows where customers are; 'Unknown' without a region."""
+    places = star.dim_location.select("location_key", F.coalesce("region", F.lit("Unknown")).alias("region"))
+    return _per_region(star.fact.join(places, "location_key"))
+
+
 def underperforming_stores(star: Star) -> DataFrame:
     """Stores whose revenue or margin falls well below the unweighted average store, with a flag and main issue."""
     per = _store_metrics(star).select(
@@ -220,7 +229,7 @@ def store_category_rank(star: Star) -> DataFrame:
         M.rev().alias("REV"), M.qty().alias("QTY"), M.profit().alias("PROFIT"), M.lines().alias("N")
     )
     joined = per.join(star.dim_product.select("product_key", "category"), "product_key").join(
-        F.broadcast(star.dim_store), "store_key"
+        star.dim_store, "store_key"
     )
     agg = joined.groupBy("store_key", "store_name", "region", "category").agg(
         F.sum("REV").cast(M.MONEY_SUM).alias("category_revenue"),

@@ -2,9 +2,8 @@
 
 Dimension keys are dense integers in business-key order, computed with the
 distributed numbering of `retailstar.functions.indexing`. Large dimensions are
-joined without hints so adaptive execution can pick broadcast or sort-merge from
-measured sizes (and split skewed keys); only the calendar and store dimensions,
-whose size does not grow with the data, are broadcast explicitly.
+joined without hints, so that adaptive execution can pick broadcast or sort-merge
+from measured sizes and split skewed keys.
 """
 
 from __future__ import annotations
@@ -14,7 +13,7 @@ from pyspark.sql import functions as F
 
 from retailstar.functions.indexing import row_index
 from retailstar.functions.parsing import to_long
-from retailstar.schema import FACT_FIELDS, LOCATION_FIELDS, MEASURE_TYPES
+from retailstar.schema import FACT_FIELDS, LOCATION_FIELDS, MEASURE_TYPES, REJECT_FIELDS
 
 PRODUCT_ATTRS = ["category", "sub_category", "product_name"]
 CUSTOMER_ATTRS = ["customer_name", "segment"]
@@ -39,7 +38,7 @@ def _row_rank(row_id):
     return [n.isNull().alias("_nonint"), F.coalesce(n, F.lit(0)).alias("_rid")]
 
 
-def _first_attributes(clean: DataFrame, key: str, attrs: list) -> DataFrame:
+def first_attributes(clean: DataFrame, key: str, attrs: list) -> DataFrame:
     """Per business key, the attributes of its line with the lowest integer row id.
 
     Ties go to the lowest attribute tuple in byte order. `min` of a struct is a
@@ -57,12 +56,12 @@ def _keyed_dimension(attrs: DataFrame, key: str, key_name: str, attr_cols: list)
 
 def dim_product(clean: DataFrame) -> DataFrame:
     """One keyed row per product id with category, sub-category and name."""
-    return _keyed_dimension(_first_attributes(clean, "product_id", PRODUCT_ATTRS), "product_id", "product_key", PRODUCT_ATTRS)
+    return _keyed_dimension(first_attributes(clean, "product_id", PRODUCT_ATTRS), "product_id", "product_key", PRODUCT_ATTRS)
 
 
 def dim_customer(clean: DataFrame) -> DataFrame:
     """One keyed row per customer id with name and segment."""
-    return _keyed_dimension(_first_attributes(clean, "customer_id", CUSTOMER_ATTRS), "customer_id", "customer_key", CUSTOMER_ATTRS)
+    return _keyed_dimension(first_attributes(clean, "customer_id", CUSTOMER_ATTRS), "customer_id", "customer_key", CUSTOMER_ATTRS)
 
 
 def location_columns(clean: DataFrame) -> DataFrame:
@@ -148,7 +147,7 @@ def resolve_keys(clean: DataFrame, product: DataFrame, customer: DataFrame, loca
             ["country", "state", "city", "_postal_text", "region"],
             "left",
         )
-        .join(F.broadcast(store.select("store_id", "store_key")), "store_id", "left")
+        .join(store.select("store_id", "store_key"), "store_id", "left")
         .drop("_postal_text")
         .withColumn("date_key", date_key_of(F.col("order_date")))
     )
@@ -170,16 +169,26 @@ KEY_REASONS = [
 ]
 
 
+def amounts_fit():
+    """Whether all amounts of a line fit their warehouse types; a larger one would be lost from every sum."""
+    cond = F.lit(True)
+    for c, kind in MEASURE_TYPES.items():
+        if c != "revenue":
+            cond = cond & (F.col(c).isNull() | F.col(c).try_cast(kind).isNotNull())
+    return cond
+
+
 def reasons_column():
     """Array of the reasons a keyed line cannot enter the fact, in fixed order."""
     return F.filter(
-        F.array(*[F.when(F.col(c).isNull(), F.lit(label)) for c, label in KEY_REASONS]),
+        F.array(*[F.when(F.col(c).isNull(), F.lit(label)) for c, label in KEY_REASONS], F.when(~amounts_fit(), F.lit("amount"))),
         lambda x: x.isNotNull(),
     )
 
 
 def is_fact_line():
-    cond = F.lit(True)
+    """Whether a keyed line enters the fact: all keys are there and all amounts fit."""
+    cond = amounts_fit()
     for c, _ in KEY_REASONS:
         cond = cond & F.col(c).isNotNull()
     return cond
@@ -206,10 +215,7 @@ def conform_fact(keyed: DataFrame, carry=()) -> DataFrame:
 
 def split_orphans(keyed: DataFrame) -> DataFrame:
     """Clean lines that cannot enter the fact, with their reasons (the fact's complement)."""
-    return keyed.where(~is_fact_line()).select(
-        "row_id", "order_id", "order_date", "customer_id", "product_id", "city", "state", "store_id",
-        reasons_column().alias("reasons"),
-    )
+    return keyed.where(~is_fact_line()).withColumn("reasons", reasons_column()).select(*REJECT_FIELDS)
 
 
 def number_fact(fact_lines: DataFrame) -> DataFrame:

@@ -11,12 +11,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from retailstar.operators import cleaning as cl
-from retailstar.operators import customer, features, forecasting, models, product, quality, reports, revenue, store
+from retailstar.operators import audit, customer, features, forecasting, models, product, quality, reports, revenue, store
 from retailstar.operators import warehouse as wh
 from retailstar.plans import etl, merge, report, training
 from retailstar.plans.star import build_star
 from retailstar.schema import RAW_FIELDS, Star
-from retailstar.session import scratch_path, spread
+from retailstar.session import file_state, scratch_path
 from retailstar.sources import warehouse
 
 _STARS: dict = {}
@@ -37,9 +37,15 @@ def store_register(spark: SparkSession, folder: str) -> DataFrame:
     return table(spark, folder, "store_master")
 
 
+def _state(spark: SparkSession, folder: str) -> tuple:
+    """Changes with the application and with the files behind the star."""
+    folder = folder.rstrip("/")
+    return (spark.sparkContext.applicationId, *[file_state(spark, f"{folder}/{name}.parquet") for name in ("feed_lines", "store_master")])
+
+
 def star_of(spark: SparkSession, folder: str) -> Star:
-    """The star built from a folder's feed and store register, once per application."""
-    key = (spark.sparkContext.applicationId, folder.rstrip("/"))
+    """The star built from a folder's feed and store register, once per application and state of the files."""
+    key = _state(spark, folder)
     if key not in _STARS:
         _STARS[key] = build_star(feed(spark, folder), store_register(spark, folder))
     return _STARS[key]
@@ -195,6 +201,10 @@ def product_affinity(spark, folder):
     return product.product_affinity(star_of(spark, folder))
 
 
+def product_affinity_by_key(spark, folder):
+    return product.product_affinity_by_key(star_of(spark, folder))
+
+
 # ---- customer ---------------------------------------------------------------
 
 def customer_lifetime_value(spark, folder):
@@ -235,6 +245,10 @@ def region_performance(spark, folder):
     return store.region_performance(star_of(spark, folder))
 
 
+def region_performance_by_location(spark, folder):
+    return store.region_performance_by_location(star_of(spark, folder))
+
+
 def underperforming_stores(spark, folder):
     return store.underperforming_stores(star_of(spark, folder))
 
@@ -262,7 +276,7 @@ def store_category_rank(spark, folder):
 # ---- data quality -----------------------------------------------------------
 
 def date_parse_report(spark, folder):
-    return quality.date_parse_report(spread(feed(spark, folder)))
+    return quality.date_parse_report(feed(spark, folder))
 
 
 def duplicate_keys(spark, folder):
@@ -274,7 +288,9 @@ def orphan_key_report(spark, folder):
 
 
 def reconcile_counts(spark, folder):
-    return quality.reconcile_counts(feed(spark, folder), star_of(spark, folder), store_master=store_register(spark, folder))
+    report = quality.reconcile_counts(feed(spark, folder), star_of(spark, folder), store_register(spark, folder))
+    quality.assert_reconciled(report)
+    return report
 
 
 def check_constraints(spark, folder):
@@ -287,7 +303,7 @@ _FORECASTS: dict = {}
 
 
 def _forecast_data(spark, folder, by=()):
-    key = (spark.sparkContext.applicationId, folder.rstrip("/"), tuple(by))
+    key = (_state(spark, folder), tuple(by))
     if key not in _FORECASTS:
         _FORECASTS[key] = training.ForecastData(star_of(spark, folder), by)
     return _FORECASTS[key]
@@ -297,6 +313,10 @@ def daily_sales(spark, folder):
     return features.daily_sales(star_of(spark, folder))
 
 
+def daily_sales_filled(spark, folder):
+    return features.daily_sales_filled(daily_sales(spark, folder))
+
+
 def lag_features(spark, folder):
     return features.lag_features(daily_sales(spark, folder)).select("full_date", "total_sales", "lag_1", "lag_7")
 
@@ -354,6 +374,15 @@ def train_forecaster(spark, folder, model_dir=None):
     return result.metrics
 
 
+def forecast_selected_model(spark, folder, horizon=7):
+    """Train, save the better model, then load it again, evaluate it and forecast with it."""
+    model_dir = scratch_path(spark, "selected_model")
+    result = training.train_forecaster(star_of(spark, folder), model_dir=model_dir)
+    if not result.metrics.where("selected").count():
+        return spark.createDataFrame([], "full_date date, model_name string, predicted_sales double")
+    return training.forecast_with_saved_model(model_dir, result.data, horizon, scratch_path(spark, "model_metrics"))
+
+
 def feature_importance(spark, folder):
     return training.feature_importance(training.train_forecaster(star_of(spark, folder)))
 
@@ -395,6 +424,11 @@ def store_forecasts(spark, folder):
     return forecasting.forecast_frozen(model, data.table, 7)
 
 
+def store_forecasts_rolling(spark, folder):
+    model, data = _linear(spark, folder, ("store_id",))
+    return forecasting.forecast_rolling(model, data.series, 7)
+
+
 # ---- report datasets ----------------------------------------------------------
 
 def trend_summary(spark, folder):
@@ -453,7 +487,9 @@ def run_sql(spark, folder, text=SEGMENT_YEAR_SQL, params=None):
 
 
 def refresh_warehouse(spark, folder, dest=None):
+    """The stored star after it has been refreshed twice, which must leave it as after one refresh."""
     dest = dest or scratch_path(spark, "warehouse")
+    etl.refresh_warehouse(feed(spark, folder), store_register(spark, folder), dest)
     return etl.refresh_warehouse(feed(spark, folder), store_register(spark, folder), dest)
 
 
@@ -463,15 +499,36 @@ def report_tables(spark, folder, out_dir=None, names=None):
                                 options={"rfm_segments": {"as_of": FEED_AS_OF}, "churn_indicators": {"as_of": FEED_AS_OF}})
 
 
+def analyse_stored_star(spark, folder):
+    """Store the star, open it again without the feed, and summarise every KPI computed from it."""
+    dest = scratch_path(spark, "warehouse")
+    build_star(feed(spark, folder), store_register(spark, folder), dest=dest)
+    return report.analyse_stored_star(
+        warehouse.open_star(spark, dest), scratch_path(spark, "report"),
+        options={"rfm_segments": {"as_of": FEED_AS_OF}, "churn_indicators": {"as_of": FEED_AS_OF}})
+
+
+# ---- audits of the feed -----------------------------------------------------------
+
+def delivery_audit(spark, folder):
+    return audit.delivery_audit(feed(spark, folder), star_of(spark, folder))
+
+
+def double_counted_lines(spark, folder):
+    return audit.double_counted_lines(star_of(spark, folder))
+
+
+def customer_history(spark, folder):
+    return audit.customer_history(feed(spark, folder))
+
+
 # ---- incremental merge ------------------------------------------------------------
 
 MERGE_CUTOFF = "2022-01-01 00:00:00"
 
 
-def incremental_star_merge(spark, folder, cutoff=MERGE_CUTOFF, runs=1):
-    lines = feed(spark, folder)
+def incremental_star_merge(spark, folder, cutoff=MERGE_CUTOFF):
+    lines, dest = feed(spark, folder), scratch_path(spark, "warehouse")
     t = F.lit(cutoff).cast("timestamp_ntz")
-    star = build_star(lines.where(F.col("received_at") < t), store_register(spark, folder))
-    for _ in range(runs):
-        star = merge.merge_into_star(star, lines.where(F.col("received_at") >= t))
-    return star.dim_customer
+    build_star(lines.where(F.col("received_at") < t), store_register(spark, folder), dest=dest)
+    return merge.merge_into_star(spark, dest, lines.where(F.col("received_at") >= t)).dim_customer

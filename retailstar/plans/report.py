@@ -3,10 +3,13 @@
 from __future__ import annotations
 
 import logging
+from functools import reduce
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from retailstar.operators import customer, product, revenue, store
+from retailstar.operators.reports import column_profile
 from retailstar.schema import Star
 
 log = logging.getLogger(__name__)
@@ -76,7 +79,18 @@ def report_tables(star: Star, out_dir: str, names=None, options: dict | None = N
             manifest.append((name, "ok", spark.read.parquet(path).count(), None))
         except Exception as exc:  # one failure must not stop the report
             log.warning("KPI %s failed: %s", name, exc)
-            manifest.append((name, "failed", None, f"{type(exc).__name__}: {exc}"[:1000]))
+            manifest.append((name, "failed", None, f"{type(exc).__name__}: {exc}"))
     table = spark.createDataFrame(manifest, "kpi_name string, status string, row_count bigint, error string")
     table.coalesce(1).write.mode("overwrite").parquet(f"{out_dir}/_manifest")
     return spark.read.parquet(f"{out_dir}/_manifest")
+
+
+def analyse_stored_star(star: Star, out_dir: str, options: dict | None = None) -> DataFrame:
+    """Run and store every KPI of a star and summarise the leading numeric columns of each result."""
+    spark, parts = star.fact.sparkSession, []
+    for row in report_tables(star, out_dir, "all", options).collect():  # one row per KPI
+        if row["status"] != "ok":
+            raise RuntimeError(f"{row['kpi_name']} failed: {row['error']}")
+        profile = column_profile(spark.read.parquet(f"{out_dir}/{row['kpi_name']}"))
+        parts.append(profile.select(F.lit(row["kpi_name"]).alias("kpi_name"), "*"))
+    return reduce(DataFrame.unionByName, parts)

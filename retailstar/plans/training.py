@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from retailstar.operators import features as fe
 from retailstar.operators import models as mo
+from retailstar.operators.forecasting import forecast_frozen, forecast_steps
 from retailstar.schema import Star
 from retailstar.session import materialize
 
@@ -81,15 +82,25 @@ def train_forecaster(star: Star, model_dir: str | None = None, metrics_dir: str
         "model_name", "mae", "rmse", "r2", (F.col("model_name") == F.lit(winner)).alias("selected") if winner else F.lit(False).alias("selected"),
         F.lit(train_n).cast("bigint").alias("train_samples"), F.lit(test_n).cast("bigint").alias("test_samples"),
     )
-    if model_dir and winner == "LinearRegression":
-        linear.save(model_dir)
-    elif model_dir and winner == "RandomForestRegressor":
-        forest.write().overwrite().save(model_dir)
+    if model_dir and winner:
+        selected = linear if winner == mo.LinearForecaster.model_name else mo.ForestForecaster(forest, data.names)
+        mo.save_model(selected, spark, model_dir)
     if metrics_dir:
         metrics.coalesce(1).write.mode("overwrite").parquet(metrics_dir)
     return TrainingResult(metrics, linear, forest, data)
 
 
+def forecast_with_saved_model(model_dir: str, data: ForecastData, horizon: int = 7, metrics_dir: str | None = None) -> DataFrame:
+    """Load the selected model, write its errors over all feature rows, and forecast the next days with it."""
+    model = mo.load_model(data.rows.sparkSession, model_dir)
+    if metrics_dir:
+        scored = model.predict(data.rows.drop("features"))
+        mo.regression_metrics(scored, model.model_name).coalesce(1).write.mode("overwrite").parquet(metrics_dir)
+    days = forecast_frozen(model, data.table, horizon) if isinstance(model, mo.LinearForecaster) else forecast_steps(
+        model, data.table, horizon)
+    return days.select("full_date", F.lit(model.model_name).alias("model_name"), "predicted_sales")
+
+
 def feature_importance(result: TrainingResult) -> DataFrame:
     """Signed linear coefficients and forest importances per feature."""
     spark = result.data.rows.sparkSession

@@ -52,6 +52,9 @@ FACT_FIELDS = [
     "day_of_week", "is_weekend",
 ]
 
+# What a reject report shows of a line that the fact refuses.
+REJECT_FIELDS = ["row_id", "order_id", "order_date", "customer_id", "product_id", "city", "state", "store_id", "reasons"]
+
 LOCATION_FIELDS = ["country", "state", "city", "postal_code", "region"]
 
 # Money and quantity types at rest.
@@ -69,7 +72,7 @@ STAR_TABLES = DIMENSIONS + ["sales_fact"]
 
 @dataclass
 class Star:
-    """A star schema held as DataFrames, plus the clean lines and rejects it came from."""
+    """A star schema as stored tables, plus the clean lines and rejects it came from."""
 
     dim_product: DataFrame
     dim_customer: DataFrame

@@ -1,8 +1,10 @@
-"""Session-level helpers: the shared checkpoint folder and materialisation."""
+"""Session-level helpers: the shared checkpoint folder and tables stored in it."""
 
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -22,29 +24,51 @@ def checkpoint_dir(spark: SparkSession) -> str:
     return sc.getCheckpointDir()
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Write df once to the reliable checkpoint folder and continue from the stored copy.
-
-    The stored copy keeps partitions and row order, survives executor loss and
-    cuts the lineage, so later actions do not recompute (or re-sample) upstream work.
-    """
-    checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
-
-
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A fresh folder path under the shared checkpoint folder, for job outputs of one run."""
     base = checkpoint_dir(spark).rstrip("/")
     return f"{base}/retailstar-{uuid.uuid4().hex}/{name}"
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Round-robin rows over the cluster when a source yields fewer partitions than task slots.
+def hadoop_path(spark: SparkSession, path: str):
+    """The file system of a path, on any store that Spark reads, and the path in it."""
+    found = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return found.getFileSystem(spark._jsc.hadoopConfiguration()), found
+
+
+_copies: list[list[str]] = []
 
-    A large input arrives as many files and splits and is left alone; a single
-    unsplittable file would otherwise run all per-row parsing in one task.
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Write df once as Parquet to the shared folder and continue from the stored copy.
+
+    Later steps read only the columns and rows they need of it. It survives executor loss and cuts
+    the lineage, so that nothing upstream is computed, or sampled, again.
     """
-    slots = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < slots:
-        return df.repartition(slots)
-    return df
+    path = scratch_path(df.sparkSession, "copy")
+    df.write.parquet(path)
+    if _copies:
+        _copies[-1].append(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+@contextmanager
+def temporary_copies(spark: SparkSession) -> Iterator[None]:
+    """Delete at its end what materialize stored inside the block; results must be stored elsewhere by then."""
+    _copies.append([])
+    try:
+        yield
+    finally:
+        for copy in _copies.pop():
+            store, path = hadoop_path(spark, copy)
+            store.delete(path, True)
+
+
+def file_state(spark: SparkSession, path: str) -> tuple:
+    """Names, sizes and times of all files below a path: changes whenever the data behind it does."""
+    store, root = hadoop_path(spark, path)
+    files, state = store.listFiles(root, True), []
+    while files.hasNext():
+        file = files.next()
+        state.append((file.getPath().toString(), file.getLen(), file.getModificationTime()))
+    return tuple(sorted(state))

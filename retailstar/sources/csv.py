@@ -3,28 +3,22 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from retailstar.schema import RAW_FIELDS, RAW_SCHEMA
+from retailstar.schema import CSV_HEADER, RAW_FIELDS, RAW_SCHEMA
 
 
-def read_sales_csv(spark: SparkSession, paths, escape: str = '"') -> DataFrame:
+def read_sales_csv(spark: SparkSession, paths) -> DataFrame:
     """Read CSV exports with a header line into the 21 business fields, every one as text.
 
-    The schema is fixed (no inference) and the header line of each file is
-    skipped. A quoted field may hold commas and doubled quotes; an empty unquoted
-    field is NULL; short lines get NULL trailing fields; CRLF endings are not data;
-    values are not trimmed. Files are split across tasks like any CSV scan.
+    Only a line feed ends a line; a carriage return before it is dropped, one inside a line is data.
+    A quoted field may hold commas and doubled quotes. An empty field is NULL, an empty quoted one
+    empty text. Short lines get NULL trailing fields, empty lines are skipped, values are not
+    trimmed. Files are split across tasks like any text scan.
     """
-    reader = spark.read.options(
-        header=True,
-        quote='"',
-        escape=escape,
-        mode="PERMISSIVE",
-        ignoreLeadingWhiteSpace=False,
-        ignoreTrailingWhiteSpace=False,
-        multiLine=False,
-        encoding="UTF-8",
-        enforceSchema=True,
-    ).schema(RAW_SCHEMA)
-    df = reader.csv(paths if isinstance(paths, (list, tuple)) else [paths])
-    return df.select(*RAW_FIELDS)
+    lines = spark.read.text(paths, lineSep="\n").select(F.regexp_replace("value", r"\r\z", "").alias("line"))
+    data = lines.where((F.col("line") != "") & (F.col("line") != ",".join(CSV_HEADER)))
+    # NUL cannot stand for NULL by accident: an empty field must differ from an empty quoted one.
+    options = {"quote": '"', "escape": '"', "nullValue": "\x00", "emptyValue": "", "mode": "PERMISSIVE", "maxCharsPerColumn": "-1"}
+    return data.select(F.from_csv("line", RAW_SCHEMA.simpleString()[7:-1].replace(":", " "), options).alias("fields")).select(
+        *[F.col(f"fields.{name}").alias(name) for name in RAW_FIELDS])

@@ -1,76 +1,88 @@
-"""The Parquet warehouse: writing and reading a star, the completion marker, ad-hoc SQL."""
+"""The stored star: Parquet tables of completed runs, and ad-hoc SQL over them.
+
+Every run writes its tables to a folder of its own. A line in `completed_runs`, written last, names
+the folders that make up the star from then on. Until then readers see the previous star whole, and
+a run that fails half-way leaves it untouched.
+"""
 
 from __future__ import annotations
 
-import datetime as _dt
+import json
 import uuid
+from datetime import datetime, timezone
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-from retailstar.schema import STAR_TABLES, Star
-
-MARKER = "_run_state"
+from pyspark.sql.types import StructType
 
+from retailstar.schema import CLEAN_FIELDS, FACT_FIELDS, REJECT_FIELDS, STAR_TABLES, Star
+from retailstar.session import hadoop_path
 
-def _marker(spark: SparkSession, dest: str, run_id: str, state: str, counts: dict | None = None) -> None:
-    row = [(run_id, state, _dt.datetime.now(_dt.timezone.utc).isoformat(), str(counts or {}))]
-    spark.createDataFrame(row, "run_id string, state string, written_at string, counts string") \
-        .coalesce(1).write.mode("overwrite").json(f"{dest}/{MARKER}")
+COMPLETED = "completed_runs"
+#: Beside the six star tables: every clean line with its keys, and the lines that the fact refuses.
+LINE_TABLES = ["keyed_lines", "rejected_lines"]
 
 
-def run_state(spark: SparkSession, dest: str):
-    """The marker row of the last run written to `dest`, or None when there is none."""
-    try:
-        rows = spark.read.json(f"{dest}/{MARKER}").collect()  # one row
-    except Exception:  # no marker yet
+def last_run(spark: SparkSession, dest: str) -> dict | None:
+    """run_id, tables (folders per table) and counts of the last completed run under dest, None without one."""
+    store, path = hadoop_path(spark, f"{dest}/{COMPLETED}")
+    if not store.exists(path):
         return None
-    return rows[0] if rows else None
+    row = spark.read.text(f"{dest}/{COMPLETED}").agg({"value": "max"}).first()[0]
+    return json.loads(row) if row else None
 
 
-def write_star(star: Star, dest: str, extra: dict | None = None, validate=None) -> dict:
-    """Replace the six star tables (and `extra` tables) under `dest`; the fact is partitioned by order year.
+class StarRun:
+    """One run's writes. Tables of `base`, an earlier run, stay part of the star unless replaced."""
 
-    Order: optional validation, a marker saying the run is in progress, the
-    dimensions, the fact, the extra tables, and last the marker saying the run is
-    complete. Readers treat the tables as valid only when that marker says so.
-    Each table write overwrites the table's folder, so a rerun leaves only new data.
-    """
-    spark = star.fact.sparkSession
-    if validate is not None:
-        validate()
-    run_id = uuid.uuid4().hex
-    _marker(spark, dest, run_id, "in_progress")
-    tables = star.tables()
-    for name in STAR_TABLES:
-        writer = tables[name].write.mode("overwrite")
+    def __init__(self, spark: SparkSession, dest: str, base: dict | None = None):
+        self.spark, self.dest = spark, dest.rstrip("/")
+        self.run_id = uuid.uuid4().hex
+        base = base or {"tables": {}, "schemas": {}}
+        self.tables: dict[str, list[str]] = {name: list(folders) for name, folders in base["tables"].items()}
+        self.schemas: dict[str, dict] = dict(base["schemas"])
+
+    def write(self, name: str, df: DataFrame, append: bool = False) -> DataFrame:
+        """Store a table, or more rows of it, and return the whole stored table."""
+        folder = f"run-{self.run_id}/{name}"
+        writer = df.write
         if name == "sales_fact":
-            # The fact is already range-ordered by date; one partition folder per year.
             writer = writer.partitionBy("order_year")
-        writer.parquet(f"{dest}/{name}")
-    for name, df in (extra or {}).items():
-        df.write.mode("overwrite").parquet(f"{dest}/{name}")
-    counts = {name: read_table(spark, dest, name).count() for name in list(STAR_TABLES) + list(extra or {})}
-    _marker(spark, dest, run_id, "complete", counts)
-    return counts
-
-
-def read_table(spark: SparkSession, dest: str, name: str) -> DataFrame:
-    """A stored table; the fact's partition column comes back from its folder names."""
-    df = spark.read.parquet(f"{dest}/{name}")
-    if name == "sales_fact":
-        from retailstar.schema import FACT_FIELDS
-
-        df = df.select(*FACT_FIELDS)
-    return df
-
-
-def read_star(spark: SparkSession, dest: str) -> dict:
-    """The six stored tables of a completed run."""
-    state = run_state(spark, dest)
-    if state is None or state["state"] != "complete":
+        writer.parquet(f"{self.dest}/{folder}")
+        self.tables[name] = (self.tables[name] if append else []) + [folder]
+        self.schemas[name] = df.schema.jsonValue()
+        return self.read(name)
+
+    def read(self, name: str) -> DataFrame:
+        reader = self.spark.read.schema(StructType.fromJson(self.schemas[name]))
+        parts = [reader.parquet(f"{self.dest}/{folder}") for folder in self.tables[name]]
+        table = reduce(DataFrame.unionByName, parts)
+        return table.select(*FACT_FIELDS) if name == "sales_fact" else table
+
+    def star(self) -> Star:
+        """The star as stored so far."""
+        t = {name: self.read(name) for name in STAR_TABLES + LINE_TABLES}
+        return Star(
+            **{name: t[name] for name in STAR_TABLES if name != "sales_fact"}, fact=t["sales_fact"],
+            rejects=t["rejected_lines"].select(*REJECT_FIELDS), clean=t["keyed_lines"].select(*CLEAN_FIELDS),
+            extras={"keyed": t["keyed_lines"], "rejected_lines": t["rejected_lines"]})
+
+    def complete(self) -> dict[str, int]:
+        """Make this run's tables the star that readers open; returns the stored row counts."""
+        counts = {name: self.read(name).count() for name in STAR_TABLES}
+        row = {"completed_at": datetime.now(timezone.utc).isoformat(timespec="microseconds"), "run_id": self.run_id,
+               "tables": self.tables, "schemas": self.schemas, "counts": counts}
+        # The time stands first in the line, so the largest line is the last run's.
+        self.spark.createDataFrame([(json.dumps(row),)], "value string").coalesce(1).write.mode("append").text(f"{self.dest}/{COMPLETED}")
+        return counts
+
+
+def open_star(spark: SparkSession, dest: str) -> Star:
+    """The star of the last completed run under dest, in any session; refuses a folder without one."""
+    run = last_run(spark, dest)
+    if run is None:
         raise RuntimeError(f"no completed warehouse run under {dest}")
-    return {name: read_table(spark, dest, name) for name in STAR_TABLES}
+    return StarRun(spark, dest, run).star()
 
 
 def run_sql(star: Star, text: str, params: dict | None = None) -> DataFrame:

@@ -5,8 +5,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from retailstar.operators import features as fe
-from retailstar.operators import forecasting
-from retailstar.operators.models import LinearForecaster
+from retailstar.operators import forecasting, models
+from retailstar.operators.models import LinearForecaster, least_squares
 from retailstar.plans import jobs
 
 START = datetime.date(2021, 1, 1)
@@ -82,3 +82,49 @@ def test_per_store_features_stay_within_store(spark, data_dir):
     alone = fe.feature_table(series).orderBy("full_date").collect()
     joint = table.where(F.col("store_id") == one).drop("store_id").orderBy("full_date").collect()
     assert [tuple(r) for r in alone] == [tuple(r) for r in joint]
+
+
+@pytest.mark.parametrize("times", [1, 10, 100, 10_000])
+def test_least_squares_in_any_unit(times):
+    rng = np.random.default_rng(4)
+    x = np.column_stack([rng.normal(5e4, 9e3, 300) * times, rng.normal(5e4, 9e3, 300) * times, rng.integers(0, 2, 300), rng.integers(1, 13, 300)])
+    y = x @ [0.4, 0.2, -6000.0 * times, 90.0 * times] + rng.normal(0, 10, 300) * times
+    centred = x - x.mean(axis=0)
+    expected = np.linalg.lstsq(np.column_stack([x, np.ones(300)]), y, rcond=None)[0][:-1]
+    np.testing.assert_allclose(least_squares(centred.T @ centred, centred.T @ (y - y.mean())), expected, rtol=1e-6)
+
+
+def test_least_squares_of_collinear_features_has_the_smallest_norm():
+    rng = np.random.default_rng(5)
+    a, b = rng.normal(0, 1000, 50), rng.normal(0, 1, 50)
+    x = np.column_stack([a, 2 * a, b, np.zeros(50)])
+    x -= x.mean(axis=0)
+    y = 3 * x[:, 0] + 5 * x[:, 2]
+    np.testing.assert_allclose(least_squares(x.T @ x, x.T @ y), [0.6, 1.2, 5, 0], rtol=1e-6, atol=1e-9)
+
+
+def test_no_training_rows_give_no_model(spark, ramp):
+    rows = fe.feature_table(ramp).withColumn("label", F.col("total_sales")).where("false")
+    assert LinearForecaster.fit(rows).coefficients.count() == 0
+
+
+def test_saved_forest_predicts_and_forecasts_as_before(spark, ramp, tmp_path):
+    table = fe.feature_table(ramp).withColumn("label", F.col("total_sales"))
+    names = fe.feature_names()
+    rows = table.withColumn("features", F.array(*[F.col(c).cast("double") for c in names]))
+    forest = models.ForestForecaster(models.fit_forest(rows, trees=5), names)
+    models.save_model(forest, spark, str(tmp_path / "m"))
+    loaded = models.load_model(spark, str(tmp_path / "m"))
+    predict = lambda m, df: {r.full_date: r.prediction for r in m.predict(df).collect()}
+    assert loaded.model_name == "RandomForestRegressor" and predict(loaded, table) == predict(forest, table)
+    days = forecasting.forecast_steps(loaded, table, 7).orderBy("full_date").collect()
+    assert [d.full_date for d in days] == [START + datetime.timedelta(days=40 + i) for i in range(7)]
+    assert days[0].predicted_sales == predict(forest, table)[START + datetime.timedelta(days=39)]
+    assert all(31 <= d.predicted_sales <= 40 for d in days)
+
+
+@pytest.mark.parametrize("term", ["lag_1", "lag_7"])
+def test_stepwise_forecast_equals_the_one_in_place(spark, ramp, term):
+    model, table = _model(spark, term), fe.feature_table(ramp)
+    rows = lambda df: [tuple(r) for r in df.orderBy("full_date").collect()]
+    assert rows(forecasting.forecast_steps(model, table, 3)) == rows(forecasting.forecast_frozen(model, table, 3))

@@ -1,10 +1,11 @@
 import csv
 import io
-import os
 
-from pyspark.sql import functions as F
+import pytest
 
-from retailstar.plans import etl, report
+from retailstar.operators import quality
+from retailstar.operators import warehouse as wh
+from retailstar.plans import etl, merge, report
 from retailstar.plans.star import build_star
 from retailstar.schema import RAW_FIELDS
 from retailstar.sources import warehouse
@@ -23,6 +24,8 @@ LINES = [
     '3,O2,2021-03-04,2021-03-09,Two Day,C2,Bo,Trade,Land,City,State,A1B 2C3,South,P3,Cat,Sub,Desk,"1,200.5",1',
     '4,O3,3/4/2021,3/6/2021,Ground,C3,Cy,Trade,Land,City,State,5,South,P3,Cat,Sub,Desk,5,1,0,1\r',
     '',
+    '5,"",a\rb," ""x"" ",,C9',
+    '   ',
 ]
 
 
@@ -34,24 +37,83 @@ def test_csv_reader_matches_python_csv(spark, tmp_path):
     for line in LINES:
         if not line:
             continue
-        fields = next(csv.reader(io.StringIO(line.rstrip("\r")), quotechar='"', doublequote=True))
-        fields = [None if f == "" else f for f in fields] + [None] * (21 - len(fields))
-        expected.append(tuple(fields))
+        if line.startswith("5,"):
+            fields = ["5", "", "a\rb", ' "x" ', None, "C9"]
+        else:
+            fields = [f or None for f in next(csv.reader(io.StringIO(line.rstrip("\r"))))]
+        expected.append(tuple(fields + [None] * (21 - len(fields))))
     assert got == expected
     assert got[0][16] == 'Shelf 30" wide, oak' and got[1][6] == " Ann " and got[2][17] == "1,200.5"
 
 
+def made_up_sales(n):
+    return [dict(row_id=i, order_id=f"O{i}", order_date="2021-05-05", customer_id="C1", product_id=f"P{i % 3}",
+                 sales=10 + i, profit=1) for i in range(n)]
+
+
+def rows_of(df):
+    return sorted(map(tuple, df.collect()), key=repr)
+
+
 def test_refresh_twice_leaves_one_copy(spark, tmp_path):
-    rows = [dict(row_id=i, order_id=f"O{i}", order_date="2021-05-05", customer_id="C1", product_id=f"P{i % 3}",
-                 sales=10 + i, profit=1) for i in range(20)]
-    lines = feed(spark, rows)
-    out = etl.refresh_warehouse(lines, stores(spark), str(tmp_path / "wh"))
-    counts = {r.table_name: (r.rows, r.run_complete) for r in out.collect()}
+    lines, dest = feed(spark, made_up_sales(20)), str(tmp_path / "wh")
+    etl.refresh_warehouse(lines, stores(spark), dest)
+    counts = {r.table_name: (r.rows, r.run_complete) for r in etl.refresh_warehouse(lines, stores(spark), dest).collect()}
     assert counts["sales_fact"] == (20, True) and counts["dim_product"] == (3, True)
-    stored = warehouse.read_star(spark, str(tmp_path / "wh"))
     again = build_star(lines, stores(spark))
-    assert sorted(map(tuple, stored["sales_fact"].collect())) == sorted(map(tuple, again.fact.collect()))
-    assert os.path.isdir(tmp_path / "wh" / "sales_fact" / "order_year=2021")
+    assert rows_of(warehouse.open_star(spark, dest).fact) == rows_of(again.fact)
+
+
+def test_failed_run_leaves_the_previous_star(spark, tmp_path, monkeypatch):
+    dest = str(tmp_path / "wh")
+    with pytest.raises(RuntimeError, match="no completed"):
+        warehouse.open_star(spark, dest)
+    build_star(feed(spark, made_up_sales(5)), stores(spark), dest=dest)
+    before = rows_of(warehouse.open_star(spark, dest).fact)
+    monkeypatch.setattr(wh, "number_fact", lambda keyed: 1 / 0)
+    with pytest.raises(ZeroDivisionError):
+        build_star(feed(spark, made_up_sales(9)), stores(spark), dest=dest)
+    assert rows_of(warehouse.open_star(spark, dest).fact) == before
+
+
+def test_count_mismatch_aborts_the_load(spark, tmp_path, monkeypatch):
+    dest = str(tmp_path / "wh")
+    etl.refresh_warehouse(feed(spark, made_up_sales(5)), stores(spark), dest)
+    whole = wh.dim_product
+    monkeypatch.setattr(wh, "dim_product", lambda lines: whole(lines).where("product_id <> 'P1'"))
+    with pytest.raises(quality.ReconciliationError, match="dim_product"):
+        etl.refresh_warehouse(feed(spark, made_up_sales(9)), stores(spark), dest)
+    assert warehouse.open_star(spark, dest).fact.count() == 5
+
+
+def test_merge_equals_a_full_build(spark, tmp_path):
+    """Among them lines that differ only as NULL and Unknown, or as malformed and zero."""
+    old = made_up_sales(6) + [dict(row_id=50, order_id="O", order_date="2021-05-05", customer_id="C2", product_id="P9", sales="n/a")]
+    new = made_up_sales(8) + [
+        dict(row_id=50, order_id="O", order_date="2021-05-05", customer_id="C2", product_id="P9", sales="0"),
+        dict(row_id=7, order_id="O7", order_date="2022-01-01", customer_id="C2", customer_name=None, product_id="P1", sales=1),
+        dict(row_id=7, order_id="O7", order_date="2022-01-01", customer_id="C2", customer_name="Unknown", product_id="P1", sales=1),
+        dict(row_id=8, order_id=None, order_date="2022-01-01", customer_id="C3", product_id="P1", sales=1)]
+    dest = str(tmp_path / "wh")
+    build_star(feed(spark, old), stores(spark), dest=dest)
+    files = {p: p.stat().st_mtime_ns for p in (tmp_path / "wh").rglob("*.parquet")}
+    merged = merge.merge_into_star(spark, dest, feed(spark, new))
+    full = build_star(feed(spark, old + new), stores(spark))
+    plain = [c for c in full.fact.columns if c != "sales_id" and not c.endswith("_key")]
+    assert rows_of(merged.fact.select(plain)) == rows_of(full.fact.select(plain))
+    assert merged.fact.select("sales_id").distinct().count() == merged.fact.count() == full.fact.count()
+    assert rows_of(merged.dim_customer.drop("customer_key")) == rows_of(full.dim_customer.drop("customer_key"))
+    assert rows_of(merged.dim_date) == rows_of(full.dim_date) and rows_of(merged.rejects) == rows_of(full.rejects)
+    assert all(p.stat().st_mtime_ns == t for p, t in files.items())
+    run = warehouse.last_run(spark, dest)
+    merge.merge_into_star(spark, dest, feed(spark, new))
+    assert warehouse.last_run(spark, dest) == run
+
+
+def test_amount_beyond_its_type_is_rejected(spark):
+    rows = made_up_sales(2) + [dict(row_id=9, order_id="O9", order_date="2021-05-05", customer_id="C1", product_id="P1", sales="1e20")]
+    star = build_star(feed(spark, rows), stores(spark))
+    assert star.fact.count() == 2 and [r.reasons for r in star.rejects.collect()] == [["amount"]]
 
 
 def test_report_continues_after_failure(spark, tmp_path):

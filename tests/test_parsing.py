@@ -17,6 +17,7 @@ D = datetime.date
         ("25-3-2021", None), ("2021-3-4", None), ("02-30-2021", None), ("3/4/21", None), ("Mar 4 2021", None),
         ("2021-03-04 10:00:00", None), (" 03-04-2021", None), ("", None), ("unknown", None), (None, None),
         ("2/29/2021", None), ("31/12/2021", D(2021, 12, 31)), ("13-13-2021", None),
+        ("2021-03-04\n", None), ("3/4/2021\n", None),
     ],
 )
 def test_parse_date_layouts(spark, text, expected):

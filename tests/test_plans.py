@@ -22,3 +22,10 @@ def test_no_python_or_cartesian(spark, data_dir, name):
 def test_scan_reads_only_needed_columns(spark, data_dir):
     plan = _plan(jobs.assign_store(spark, f"{data_dir}/sf0.001"))
     assert "ReadSchema: struct<row_id:string>" in plan
+
+
+def test_kpi_scans_the_stored_fact_once(spark, data_dir, capsys):
+    jobs.monthly_revenue(spark, f"{data_dir}/sf0.001").explain("formatted")
+    plan = capsys.readouterr().out
+    assert plan.count("/sales_fact]") == 1 and "/keyed_lines]" not in plan
+    assert "ReadSchema: struct<date_key:int,sales:decimal(15,2)>" in plan
