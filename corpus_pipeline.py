@@ -6,6 +6,7 @@ import os
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from retailstar.llm.decontamination import contaminations
 from retailstar.llm.near_duplicates import near_duplicates
@@ -32,8 +33,11 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut passages that occur earlier out of the texts, and drop documents of which nothing is left."""
-    cut = remove_repeats(docs)
+    """Cut passages that occur earlier out of the texts, and drop documents of which nothing is left.
+
+    n_chars follows the text.
+    """
+    cut = remove_repeats(docs).withColumn("n_chars", F.when(F.col("repeats.n_removed") > 0, F.length("text")).otherwise(F.col("n_chars")))
     return cut.where("repeats.n_removed = 0 or text rlike '[^\\\\x20\\\\x09-\\\\x0D]'").select(docs.columns)
 
 
