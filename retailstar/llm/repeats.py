@@ -83,6 +83,23 @@ def _cut_out(texts: DataFrame) -> DataFrame:
     return texts.mapInArrow(run, "key bigint, doc_id bigint, start int, crowded boolean, body binary")
 
 
+def _occurrences(table: pa.Table, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """doc_id, start, size and first of all places of all maximal repeats among the bodies of a bucket."""
+    body = table.column("body").combine_chunks().cast(pa.large_binary())
+    bounds = np.concatenate([[0], np.cumsum(pa.compute.binary_length(body).to_numpy())])
+    data = np.frombuffer(b"".join(body.to_pylist()), dtype=np.uint8)
+    ids, begin = (table.column(name).to_numpy() for name in ("doc_id", "start"))
+    out: list[list[np.ndarray]] = [[np.zeros(0, np.int64)] for _ in range(3)] + [[np.zeros(0, bool)]]
+    for size, places in maximal_repeats(data, bounds, length):
+        owner = np.searchsorted(bounds, places, side="right") - 1
+        doc, start = ids[owner], begin[owner] + places - bounds[owner]
+        earliest = np.lexsort((start, doc))[0]
+        first = (doc == doc[earliest]) & (start == start[earliest])
+        for column, values in zip(out, (doc, start, np.full(len(places), size), first)):
+            column.append(values)
+    return tuple(map(np.concatenate, out))
+
+
 def repeat_groups(bodies: DataFrame, length: int) -> DataFrame:
     """All occurrences of every maximal repeat of at least `length` bytes, a group's earliest one marked.
 
@@ -91,25 +108,35 @@ def repeat_groups(bodies: DataFrame, length: int) -> DataFrame:
     """
 
     def run(table: pa.Table) -> pa.Table:
-        body = table.column("body").combine_chunks().cast(pa.large_binary())
-        bounds = np.concatenate([[0], np.cumsum(pa.compute.binary_length(body).to_numpy())])
-        data = np.frombuffer(b"".join(body.to_pylist()), dtype=np.uint8)
-        ids, begin = (table.column(name).to_numpy() for name in ("doc_id", "start"))
-        out: list[list[np.ndarray]] = [[], [], [], []]
-        for size, places in maximal_repeats(data, bounds, length):
-            owner = np.searchsorted(bounds, places, side="right") - 1
-            doc, start = ids[owner], begin[owner] + places - bounds[owner]
-            earliest = np.lexsort((start, doc))[0]
-            first = (doc == doc[earliest]) & (start == start[earliest])
-            for column, values in zip(out, (doc, start, np.full(len(places), size), first)):
-                column.append(values)
-        joined = [np.concatenate(c) if c else np.zeros(0) for c in out]
-        return pa.table([pa.array(c).cast(t) for c, t in zip(joined, (pa.int64(), pa.int32(), pa.int32(), pa.bool_()))],
-                        names=["doc_id", "start", "size", "first"])
+        doc, start, size, first = _occurrences(table, length)
+        return pa.table({"doc_id": doc, "start": start.astype(np.int32), "size": size.astype(np.int32), "first": first})
 
     return bodies.groupBy("bucket").applyInArrow(run, "doc_id bigint, start int, size int, first boolean")
 
 
+def later_spans(bodies: DataFrame, length: int) -> DataFrame:
+    """doc_id, start, size of what the occurrences after the first cover; spans of a bucket that touch are joined.
+
+    Repeats inside repeats so add no rows, however many texts share them.
+    """
+
+    def run(table: pa.Table) -> pa.Table:
+        doc, start, size, first = _occurrences(table, length)
+        order = np.lexsort((start, doc))
+        order = order[~first[order]]
+        doc, start, end = doc[order], start[order], (start + size)[order]
+        if len(doc):
+            # Ends only grow within a document; an offset for each one keeps them apart.
+            number = np.cumsum(np.concatenate([[0], doc[1:] != doc[:-1]])) << 40
+            reach = np.maximum.accumulate(end + number)
+            begins = np.flatnonzero(np.concatenate([[True], (start + number)[1:] > reach[:-1]]))
+            last = np.append(begins[1:], len(doc)) - 1
+            doc, start, end = doc[begins], start[begins], (reach - number)[last]
+        return pa.table({"doc_id": doc, "start": start.astype(np.int32), "size": (end - start).astype(np.int32)})
+
+    return bodies.groupBy("bucket").applyInArrow(run, "doc_id bigint, start int, size int")
+
+
 def _window_repeats(bodies: DataFrame, length: int) -> DataFrame:
     """doc_id, start, size of windows with an earlier equal one: a grouped minimum, however common a window is."""
     at = F.explode(F.sequence(F.lit(0), F.length("body") - length))
@@ -149,7 +176,7 @@ def repeated_spans(documents: DataFrame, length: int = 100, crowd: int = CROWD)
     calm = bodies.where("not crowded").withColumn("bucket", F.pmod("key", F.lit(buckets)))
     spans = (
         judged.where("later").select("doc_id", "start", "size")
-        .union(repeat_groups(calm.select("bucket", "doc_id", "start", "body"), length).where("not first").drop("first"))
+        .union(later_spans(calm.select("bucket", "doc_id", "start", "body"), length))
         .union(_window_repeats(bodies.where("crowded"), length)))
     return spans.groupBy("doc_id").agg(F.collect_list(F.struct("start", "size")).alias("spans"))
 
