@@ -59,6 +59,28 @@ def test_finds_edited_items_and_nothing_else(spark, block_bytes):
     assert len(pairs) >= 0.98 * len(expected)
 
 
+def spread(rng, text, edits):
+    """The text with exactly so many bytes replaced, as far from each other as possible."""
+    chars = list(text)
+    for i in range(edits):
+        chars[(2 * i + 1) * len(chars) // (2 * edits)] = rng.choice("XYZ")
+    return "".join(chars)
+
+
+def test_misses_no_item_at_the_full_tolerance(spark):
+    rng = random.Random(17)
+    items = [(i, sentence(rng, 30)[: 46 + i // 2].strip()) for i in range(150)]
+    docs = []
+    for i, wanted in items:
+        for doc, copy in enumerate([wanted, spread(rng, wanted, len(wanted) // 10), edited(rng, wanted, len(wanted) // 20)]):
+            docs.append((3 * i + doc, f"{sentence(rng, rng.randrange(9))} {copy} {sentence(rng, rng.randrange(9))}"))
+    found = contaminations(
+        spark.createDataFrame(docs, "doc_id bigint, text string"), spark.createDataFrame(items, "item_id bigint, text string"))
+    distances = {(r.doc_id, r.item_id): r.distance for r in found.collect()}
+    assert distances == {
+        (doc, doc // 3): edit_distance_to_part(items[doc // 3][1], text.lower()) for doc, text in docs}
+
+
 def test_odd_tables(spark):
     item = sentence(random.Random(1), 30)
     docs = spark.createDataFrame([(1, item, 5), (1, item, 5), (2, None, 1), (3, "", 2), (None, item, 0)], "doc_id bigint, text string, item_id int")
