@@ -32,6 +32,8 @@ _FILTER_SHIFT = np.uint64(42)
 _PLAIN = np.arange(256, dtype=np.uint8)
 _PLAIN[65:91] += 32
 _PLAIN[9:14] = 32
+#: Bytes of ASCII words and numbers.
+_WORDLY = frozenset(b"abcdefghijklmnopqrstuvwxyz0123456789")
 
 
 def lowest_distance(pattern: dict[int, int], size: int, text: bytes) -> int:
@@ -158,6 +160,8 @@ class ItemIndex:
     def distance(self, item: int, text: bytes, begins: list[int]) -> int | None:
         """Smallest distance of the item to the text around the places where it seems to begin, if within its limit."""
         wanted, limit = self.texts[item], self.limits[item]
+        if limit == 0:
+            return 0 if any(self._stands(wanted, text, begin) for begin in begins) else None
         if wanted in text:
             return 0
         if item not in self._patterns:
@@ -172,6 +176,14 @@ class ItemIndex:
                 best = min(best, lowest_distance(self._patterns[item], len(wanted), near))
         return best if best <= limit else None
 
+    @staticmethod
+    def _stands(wanted: bytes, text: bytes, begin: int) -> bool:
+        """Whether the text has the string there, and not as a part of longer words."""
+        end = begin + len(wanted)
+        return (begin >= 0 and text[begin:end] == wanted
+                and not (begin and text[begin - 1] in _WORDLY and wanted[0] in _WORDLY)
+                and not (end < len(text) and text[end] in _WORDLY and wanted[-1] in _WORDLY))
+
 
 def _search(documents: DataFrame, items: list[tuple[int, str]], tolerance: float) -> DataFrame:
     index = ItemIndex(items, tolerance)
@@ -205,13 +217,14 @@ def contaminations(documents: DataFrame, benchmark: DataFrame, tolerance: float
     distance, a row per document row and item. Edits are counted in bytes, in lower case (A-Z), with
     every white-space byte equal to a space.
 
-    Items of fewer than 46 bytes are left out, like null texts. Items are read in blocks of block_bytes, each of which
+    Items too short for a single edit must stand in the text as they are, not inside longer words.
+    Null and blank items are in no document. Items are read in blocks of block_bytes, each of which
     is searched for in one pass over the documents, so that no task holds more than a block, however
     large the benchmark.
     """
     texts = documents.where("text is not null").select("doc_id", "text")
     found, block, held = [], [], 0
-    filled = benchmark.where("octet_length(text) >= 46").select("item_id", "text").distinct()
+    filled = benchmark.where("text rlike '[^\\\\x20\\\\x09-\\\\x0D]'").select("item_id", "text").distinct()
     for row in filled.toLocalIterator():
         block.append((row["item_id"], row["text"]))
         held += len(row["text"])

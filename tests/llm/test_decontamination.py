@@ -81,6 +81,14 @@ def test_misses_no_item_at_the_full_tolerance(spark):
         (doc, doc // 3): edit_distance_to_part(items[doc // 3][1], text.lower()) for doc, text in docs}
 
 
+def test_finds_items_of_a_few_words(spark):
+    items = [(1, "What is 2+2?"), (2, "Paris"), (3, "Who wrote Hamlet in 1600?"), (4, " \n"), (5, "東京")]
+    docs = [(1, "Q: what is\n2+2? A: 4"), (2, "(Paris)"), (3, "comparison parisian"), (4, "who wrote hamlot in 1600"), (5, "は東京です"), (6, "what is 3+3?")]
+    found = contaminations(
+        spark.createDataFrame(docs, "doc_id bigint, text string"), spark.createDataFrame(items, "item_id bigint, text string"))
+    assert {(r.doc_id, r.item_id, r.distance) for r in found.collect()} == {(1, 1, 0), (2, 2, 0), (4, 3, 2), (5, 5, 0)}
+
+
 def test_odd_tables(spark):
     item = sentence(random.Random(1), 30)
     docs = spark.createDataFrame([(1, item, 5), (1, item, 5), (2, None, 1), (3, "", 2), (None, item, 0)], "doc_id bigint, text string, item_id int")
