@@ -8,7 +8,9 @@ sequences are dissolved.
 
 from __future__ import annotations
 
+import heapq
 import zlib
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -23,8 +25,6 @@ SEQUENCE = 1024
 END = 2
 #: Pieces that one task packs together, about. Each group wastes less than a sequence.
 GROUP = 50_000
-#: Fullest sequences that the search tries for each one it wants to dissolve.
-TARGETS = 200
 
 
 def token_pieces(documents: DataFrame, tokenizer: str, sequence: int = SEQUENCE, end: int = END, with_ids: bool = False) -> DataFrame:
@@ -84,53 +84,133 @@ def best_fit(sizes: list[int], room: int) -> list[list[int]]:
     return bins
 
 
-def _exchange(source: list[int], target: list[int], sizes: list[int], free: int) -> tuple[list[int], list[int]] | None:
-    """The exchange that adds most to the target: items to bring from the source, items to return for them."""
-
-    def ones_and_twos(items: list[int]) -> dict[int, list[int]]:
-        first = {}
-        for item in items:
-            first.setdefault(sizes[item], item)
-        found = {size: [item] for size, item in first.items()}
-        for i, item in enumerate(items):
-            for other in items[i + 1 :]:
-                found.setdefault(sizes[item] + sizes[other], [item, other])
-        return found
-
-    best, gain = None, 0
-    back = ones_and_twos(target) | {0: []}
-    for size, bring in ones_and_twos(source).items():
-        for returned, items in back.items():
-            if gain < size - returned <= free and len(bring) + len(items) < 4:
-                best, gain = (bring, items), size - returned
-    return best
-
-
-def improve(bins: list[list[int]], sizes: list[int], room: int, targets: int = TARGETS) -> list[list[int]]:
-    """Dissolve underfull bins by local search; full bins stay as they are."""
-    fill = lambda items: sum(sizes[i] for i in items)
-    done = [b for b in bins if fill(b) == room]
-    open_ = sorted((b for b in bins if fill(b) < room), key=fill)
-    needed = -(-sum(map(fill, open_)) // room)
-    stuck: list[list[int]] = []
-    while open_ and len(open_) + len(stuck) > needed:
-        source = open_.pop(0)
-        moved = True
-        while source and moved:
-            moved = False
-            for target in open_[: -targets - 1 : -1]:
-                step = _exchange(source, target, sizes, room - fill(target))
-                if step:
-                    bring, items = step
-                    source[:] = [i for i in source if i not in bring] + items
-                    target[:] = [i for i in target if i not in items] + bring
-                    moved = True
-                if not source:
-                    break
+def fewest(sizes: list[int], room: int) -> int:
+    """A number of bins that no packing can go below.
+
+    Items of more than half a bin need one each. For every least size, the smaller items from that
+    size on can use only the room that is left beside large ones that leave as much.
+    """
+    number = np.bincount(np.array(sizes, dtype=np.int64), minlength=room + 1)
+    counts, sums = np.cumsum(number), np.cumsum(number * np.arange(room + 1))
+    least, half = np.arange(room // 2 + 1), room // 2
+    beside = (counts[room - least] - counts[half]) * room - (sums[room - least] - sums[half])
+    small = sums[half] - np.where(least > 0, sums[least - 1], 0)
+    return int(counts[-1] - counts[half] + max(0, (-(-(small - beside) // room)).max()))
+
+
+def _sums(sizes: list[int]) -> tuple[set[int], set[int]]:
+    """Distinct sizes, and distinct sums of two items."""
+    seen: set[int] = set()
+    pairs: set[int] = set()
+    for size, count in Counter(sizes).items():
+        pairs.update(size + other for other in seen)
+        if count > 1:
+            pairs.add(2 * size)
+        seen.add(size)
+    return seen, pairs
+
+
+def _pick(items: list[int], sizes: list[int], total: int, pair: bool) -> list[int]:
+    """One item of that size or, if there is none and pair is set, two that have it together."""
+    seen: dict[int, int] = {}
+    for item in items:
+        if sizes[item] == total:
+            return [item]
+    for item in items if pair else []:
+        if total - sizes[item] in seen:
+            return [item, seen[total - sizes[item]]]
+        seen[sizes[item]] = item
+    return []
+
+
+class _Targets:
+    """Underfull bins, found by their free room and by what they could return in an exchange.
+
+    They return nothing, one item or, for a single item, also two.
+    """
+
+    def __init__(self, bins: list[list[int]], sizes: list[int], room: int):
+        self.bins, self.sizes, self.room = bins, sizes, room
+        self._members: list[dict[int, tuple[set[int], set[int]]]] = [{} for _ in range(room + 1)]
+        # For one and for two items brought: bins by free room and returned size, and the next such size from each on.
+        self._counts = np.zeros((2, room + 1, room + 1), dtype=np.int32)
+        self._next = np.full((2, room + 1, room + 1), room + 1, dtype=np.int32)
+        self._changed: set[int] = set()
+
+    def free(self, number: int) -> int:
+        return self.room - sum(self.sizes[i] for i in self.bins[number])
+
+    def add(self, number: int) -> None:
+        free = self.free(number)
+        if free:
+            singles, pairs = _sums([self.sizes[i] for i in self.bins[number]])
+            few = singles | {0}
+            self._members[free][number] = (few | pairs, few)
+            self._count(free, number, 1)
+
+    def remove(self, number: int) -> None:
+        free = self.free(number)
+        self._count(free, number, -1)
+        del self._members[free][number]
+
+    def _count(self, free: int, number: int, change: int) -> None:
+        for kind, returned in enumerate(self._members[free][number]):
+            self._counts[kind, free, list(returned)] += change
+        self._changed.add(free)
+
+    def exchange(self, source: list[int]) -> tuple[int, list[int], list[int]] | None:
+        """The exchange that takes most from the source, with the fullest bin that allows it.
+
+        Returns the bin, the items to bring and the items to return. Emptier bins than the source are left alone.
+        """
+        for free in self._changed:
+            present = np.where(self._counts[:, free] > 0, np.arange(self.room + 1), self.room + 1)
+            self._next[:, free] = np.minimum.accumulate(present[:, ::-1], axis=1)[:, ::-1]
+        self._changed.clear()
+        rooms = np.arange(1, self.room - sum(self.sizes[i] for i in source) + 1)
+        best = (0, 0, 0, 0)
+        for kind, sums in enumerate(_sums([self.sizes[i] for i in source])):
+            if sums:
+                brought = np.array(sorted(sums))[:, None]
+                gains = brought - self._next[kind, rooms, np.maximum(brought - rooms, 0)]
+                at, free = divmod(int(gains.argmax()), len(rooms))
+                best = max(best, (int(gains[at, free]), -int(rooms[free]), kind, int(brought[at, 0])))
+        gain, free, kind, size = best
+        if not gain:
+            return None
+        number = next(n for n, returned in self._members[-free].items() if size - gain in returned[kind])
+        return number, _pick(source, self.sizes, size, kind == 1), _pick(self.bins[number], self.sizes, size - gain, kind == 0)
+
+
+def improve(bins: list[list[int]], sizes: list[int], room: int) -> list[list[int]]:
+    """Dissolve underfull bins by local search, the emptiest first; full bins stay as they are."""
+    targets = _Targets(bins, sizes, room)
+    open_ = [(room - free, number) for number in range(len(bins)) if (free := targets.free(number))]
+    surplus = len(open_) - fewest([sizes[i] for _, number in open_ for i in bins[number]], room)
+    if surplus > 0:
+        for _, number in open_:
+            targets.add(number)
+    heapq.heapify(open_)
+    tried = set()
+    while open_ and surplus > 0:
+        fill, number = heapq.heappop(open_)
+        if number in tried or fill != room - targets.free(number) or fill == room:
+            continue
+        tried.add(number)
+        targets.remove(number)
+        source = bins[number]
+        while source and (step := targets.exchange(source)):
+            target, bring, back = step
+            targets.remove(target)
+            source[:] = [i for i in source if i not in bring] + back
+            bins[target][:] = [i for i in bins[target] if i not in back] + bring
+            targets.add(target)
+            heapq.heappush(open_, (room - targets.free(target), target))
         if source:
-            stuck.append(source)
-        open_.sort(key=fill)
-    return done + stuck + open_
+            targets.add(number)
+        else:
+            surplus -= 1
+    return [b for b in bins if b]
 
 
 def pack(pieces: DataFrame, sequence: int = SEQUENCE, group: int = GROUP) -> DataFrame:

@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
-from retailstar.llm.packing import best_fit, improve, packed_sequences
+from retailstar.llm.packing import best_fit, fewest, improve, packed_sequences
 
 FILE = os.path.join(os.environ.get("TOKENIZER_DIR", ""), "byte_bpe_50k.json")
 
@@ -60,6 +60,25 @@ def test_search_dissolves_a_bin():
     assert sorted(sum(sizes[i] for i in b) for b in after) == [100, 100]
 
 
+@pytest.mark.parametrize("least, most", [(200, 700), (250, 400)])
+def test_search_goes_on_when_the_fullest_bins_are_full(least, most):
+    rng = random.Random(least)
+    sizes = [rng.randint(least, most) for _ in range(3000)]
+    before = best_fit(sizes, 1024)
+    after = improve([list(b) for b in before], sizes, 1024)
+    assert sorted(i for b in after for i in b) == list(range(len(sizes)))
+    assert max(sum(sizes[i] for i in b) for b in after) <= 1024
+    lowest = fewest(sizes, 1024)
+    assert len(after) - lowest < 0.6 * (len(before) - lowest)
+
+
+def test_bound_counts_items_that_share_no_bin():
+    assert fewest([60, 60, 60], 100) == 3
+    assert fewest([60, 60, 50, 50, 50], 100) == 4
+    assert fewest([60, 30, 50, 40, 10, 10], 100) == 2
+    assert fewest([], 100) == 0
+
+
 def test_odd_tables(spark):
     schema = "doc_id bigint, text string, length string, `group` int"
     assert packed_sequences(spark.createDataFrame([], schema), FILE).count() == 0
