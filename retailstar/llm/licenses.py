@@ -37,10 +37,11 @@ class NoticeIndex:
         entries: dict[int, list[tuple[int, int, int]]] = defaultdict(list)
         for number, (_, text) in enumerate(notices):
             chunk = next(text_chunks(pa.array([text])))
-            runs = np.unique(shingles(words(Texts(0, _LETTERS[chunk.data], chunk.bounds)), SHINGLE)[0])
+            all_runs = shingles(words(Texts(0, _LETTERS[chunk.data], chunk.bounds)), SHINGLE)[0]
+            runs = np.unique(all_runs)
             self.runs.append(runs)
             # Three blocks of half the notice's length, rounded up to a power of two, hold it wherever it begins.
-            level = max(1, (len(runs) - 1).bit_length() - 1)
+            level = max(1, (len(all_runs) - 1).bit_length() - 1)
             for i in range(MINIMA):
                 entries[level].append((i, int((runs * _FACTORS[i] + _SHIFTS[i]).min()), number))
         self.levels = {}
@@ -79,8 +80,8 @@ def license_notices(documents: DataFrame, notices: list[tuple[str, str]] = NOTIC
     """License notices in every whole text: doc_id, license, start and size in bytes, containment.
 
     A notice is found where a text holds at least `containment` of its runs of five words; case and
-    punctuation do not matter. Where notices overlap, the one with the highest containment counts,
-    the longer one on a tie. Null texts and texts of fewer than five words have none. Repeated rows
+    punctuation do not matter. Where notices overlap, the one with the most runs in the text counts,
+    on a tie the one with the highest containment. Null texts and texts of fewer than five words have none. Repeated rows
     are searched one by one.
     """
     index = NoticeIndex(notices)
@@ -98,14 +99,15 @@ def license_notices(documents: DataFrame, notices: list[tuple[str, str]] = NOTIC
                     owner = np.searchsorted(bounds, held, side="right") - 1
                     for doc in np.unique(owner).tolist():
                         at = held[owner == doc]
-                        share = len(np.unique(runs[at])) / len(index.runs[number])
+                        shared = len(np.unique(runs[at]))
+                        share = shared / len(index.runs[number])
                         if share >= containment:
                             word = found.bounds[doc] + at[[0, -1]] - bounds[doc]
                             begin, stop = found.starts[word[0]], found.ends[word[1] + SHINGLE - 1]
-                            matches[doc].add((-share, int(begin - stop), int(begin - chunk.bounds[doc]), number))
+                            matches[doc].add((-shared, -share, int(begin - stop), int(begin - chunk.bounds[doc]), number))
                 for doc, spans in sorted(matches.items()):
                     taken: list[tuple[int, int]] = []
-                    for share, size, start, number in sorted(spans):
+                    for _, share, size, start, number in sorted(spans):
                         if all(start - size <= a or start >= b for a, b in taken):
                             taken.append((start, start - size))
                             rows.append((ids[chunk.first + doc], index.names[number], start, -size, -share))
