@@ -28,8 +28,11 @@ def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest doc_id of every group of near duplicates."""
-    return _only(docs, near_duplicates(docs).where("kept"))
+    """Keep the document with the smallest doc_id of every group of near duplicates, and each doc_id and text once."""
+    kept = _only(docs, near_duplicates(docs).where("kept"))
+    # Texts are moved for it only if a doc_id does occur again.
+    unique = docs.groupBy("doc_id").count().where("count > 1").isEmpty()
+    return kept if unique else kept.dropDuplicates(["doc_id", "text"])
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -42,9 +45,13 @@ def cut_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that contain an item of the benchmark table of sf_dir."""
-    leaks = contaminations(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet")).select("doc_id").distinct()
-    return docs.join(leaks, "doc_id", "left_anti").select(docs.columns)
+    """Drop documents that contain an item of the benchmark table of sf_dir.
+
+    They are told apart by their texts, so that rows without a doc_id are judged one by one.
+    """
+    text = F.xxhash64("text")
+    leaks = contaminations(docs.withColumn("doc_id", text), spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
+    return docs.join(leaks.select(F.col("doc_id").alias("_leaked")).distinct(), text == F.col("_leaked"), "left_anti")
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

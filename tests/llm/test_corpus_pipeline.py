@@ -36,3 +36,15 @@ def test_every_stage_takes_effect(spark, tmp_path):
     assert set(left["benchmark decontamination"]) == base | {104, 105}
     packed = corpus_pipeline.run(spark, str(tmp_path)).collect()
     assert {r.doc_id for r in packed} == base | {104, 105}
+
+
+def test_rows_that_share_a_doc_id_or_have_none(spark, tmp_path):
+    rng = random.Random(13)
+    item, first, clean = text(rng, 40), text(rng, 120), text(rng, 120)
+    spark.createDataFrame([(1, item)], "item_id bigint, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    rows = [(1, first), (1, first), (2, text(rng, 120)), (None, clean), (None, f"{text(rng, 90)} {item}")]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string")
+    single = corpus_pipeline.drop_near_duplicates(spark, docs, str(tmp_path))
+    assert sorted(r.text for r in single.collect()) == sorted({t for _, t in rows})
+    left = corpus_pipeline.drop_contaminated(spark, docs, str(tmp_path)).collect()
+    assert sorted(r.text for r in left) == sorted(t for _, t in rows[:4])
