@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from retailstar.llm.scratch import Scratch
-from retailstar.llm.tokens import encoding
+from retailstar.llm.tokens import token_ids
 
 SEQUENCE = 1024
 END = 2
@@ -35,11 +35,10 @@ def token_pieces(documents: DataFrame, tokenizer: str, sequence: int = SEQUENCE,
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = encoding(tokenizer)
         for batch in batches:
             owners, rows, bodies = [], [], []
             for owner, text in enumerate(batch.column("text")):
-                ids = np.append(encoder.encode_to_numpy(text.as_py() or "", allowed_special="all"), end).astype("<u4")
+                ids = np.append(token_ids(text.as_py() or "", tokenizer), end).astype("<u4")
                 stops = range((len(ids) - 1) % sequence + 1, len(ids) + 1, sequence)
                 start = 0
                 for piece, stop in enumerate(stops):

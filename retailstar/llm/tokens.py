@@ -6,7 +6,9 @@ import json
 from functools import cache
 from pathlib import Path
 
+import numpy as np
 import tiktoken
+from tokenizers import Tokenizer
 
 #: How byte-level tokenizer files of this kind cut a text before merging bytes.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -30,3 +32,16 @@ def encoding(path: str) -> tiktoken.Encoding:
     special = {token["content"]: token["id"] for token in file["added_tokens"]}
     ranks = {bytes(map(letters.__getitem__, token)): i for token, i in file["model"]["vocab"].items() if token not in special}
     return tiktoken.Encoding(path, pat_str=PATTERN, mergeable_ranks=ranks, special_tokens=special)
+
+
+@cache
+def _tokenizer(path: str) -> Tokenizer:
+    return Tokenizer.from_file(path)
+
+
+def token_ids(text: str, path: str) -> np.ndarray:
+    """The ids of a whole text, of any length."""
+    try:
+        return encoding(path).encode_to_numpy(text, allowed_special="all")
+    except ValueError:  # the faster encoder gives up on very long runs of white space
+        return np.array(_tokenizer(path).encode(text, add_special_tokens=False).ids, dtype=np.uint32)

@@ -42,6 +42,12 @@ def test_pieces_rebuild_the_token_ids(spark):
     assert len(sequences) == -(-sum(r.length for r in packed) // 1024)
 
 
+@pytest.mark.parametrize("text", [" " * 1_000_000, "a" + "\n" * 1_000_000 + "b"])
+def test_long_white_space(spark, text):
+    packed = packed_sequences(spark.createDataFrame([(1, text)], "doc_id bigint, text string"), FILE).collect()
+    assert sum(r.length for r in packed) == len(Tokenizer.from_file(FILE).encode(text, add_special_tokens=False).ids) + 1
+
+
 @pytest.mark.parametrize("seed", range(20))
 def test_search_needs_no_more_bins(seed):
     rng = random.Random(seed)
