@@ -46,6 +46,26 @@ def test_csv_reader_matches_python_csv(spark, tmp_path):
     assert got[0][16] == 'Shelf 30" wide, oak' and got[1][6] == " Ann " and got[2][17] == "1,200.5"
 
 
+def test_header_is_the_first_line_of_each_file(spark, tmp_path):
+    quoted = ",".join(f'"{name}"' for name in HEADER.split(","))
+    for name, header in (("a", quoted), ("b", HEADER), ("c", "")):
+        (tmp_path / f"{name}.csv").write_text("\n".join([header, f"{name}1,O1", HEADER, f"{name}2,O2"]) + "\n")
+    ids = [r.row_id for r in read_sales_csv(spark, str(tmp_path)).collect()]
+    assert sorted(ids) == sorted(["a1", "a2", "b1", "b2", "c1", "c2"] + ["Row ID"] * 3)
+
+
+def test_header_of_a_file_read_by_many_tasks(spark, tmp_path):
+    (tmp_path / "big.csv").write_text("\n".join([HEADER] + [f"{i},O{i}" for i in range(20000)]) + "\n")
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "20000")
+    try:
+        lines = read_sales_csv(spark, str(tmp_path))
+        assert lines.rdd.getNumPartitions() > 5
+        assert sorted(int(r.row_id) for r in lines.collect()) == list(range(20000))
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+
+
 def made_up_sales(n):
     return [dict(row_id=i, order_id=f"O{i}", order_date="2021-05-05", customer_id="C1", product_id=f"P{i % 3}",
                  sales=10 + i, profit=1) for i in range(n)]
