@@ -7,7 +7,9 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from retailstar.llm.clusters import cluster_vectors
 from retailstar.llm.decontamination import contaminations
+from retailstar.llm.fingerprints import similar_fingerprints
 from retailstar.llm.licenses import license_notices
 from retailstar.llm.line_quality import fit_line_quality, score_line_quality
 from retailstar.llm.near_duplicates import near_duplicates
@@ -15,6 +17,7 @@ from retailstar.llm.packing import packed_sequences
 from retailstar.llm.quality_rules import quality_rules
 from retailstar.llm.repeats import remove_repeats
 from retailstar.llm.sharding import shard_documents
+from retailstar.llm.source_terms import source_divergence
 from retailstar.llm.toxicity import fit_toxicity, score_toxicity
 from retailstar.llm.web_archives import archived_pages
 
@@ -90,3 +93,18 @@ def document_shards(spark: SparkSession, folder: str) -> DataFrame:
 def archived_page_records(spark: SparkSession, folder: str) -> DataFrame:
     """What the web archives of all pages hold, after writing them and reading them back."""
     return archived_pages(_table(spark, folder, "pages"))
+
+
+def compared_sources(spark: SparkSession, folder: str) -> DataFrame:
+    """How far the sources of each language lie apart in their terms, and which terms mark each source."""
+    return source_divergence(_table(spark, folder, "documents"))
+
+
+def vector_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """Eight clusters of all embedding vectors."""
+    return cluster_vectors(_table(spark, folder, "embeddings"))
+
+
+def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents whose 64-bit fingerprints differ in at most four bits."""
+    return similar_fingerprints(_table(spark, folder, "documents"))
