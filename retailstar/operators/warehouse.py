@@ -32,36 +32,35 @@ def surrogate_keys(values: DataFrame, key_cols: list, name: str = "key") -> Data
     return keyed.select(*key_cols, F.col(name).cast("bigint").alias(name))
 
 
-def _row_rank(row_id):
-    """Sort key that puts the lowest integer row id first and non-integer ids last."""
-    n = to_long(row_id)
-    return [n.isNull().alias("_nonint"), F.coalesce(n, F.lit(0)).alias("_rid")]
+#: Which line decided a member's attributes; kept with the dimension, so that later lines need only be compared with it.
+DECIDED_BY = "decided_by"
 
 
 def first_attributes(clean: DataFrame, key: str, attrs: list) -> DataFrame:
-    """Per business key, the attributes of its line with the lowest integer row id.
+    """Per business key, `best`: rank and attributes of its line with the lowest integer row id, other ids coming last.
 
     Ties go to the lowest attribute tuple in byte order. `min` of a struct is a
     plain aggregate, so each map task pre-reduces its rows and a hot key costs one row per task.
     """
-    best = F.min(F.struct(*_row_rank(F.col("row_id")), *[F.col(a) for a in attrs])).alias("_best")
-    picked = clean.where(F.col(key).isNotNull()).groupBy(key).agg(best)
-    return picked.select(key, *[F.col(f"_best.{a}").alias(a) for a in attrs])
+    n = to_long(F.col("row_id"))
+    rank = F.struct(n.isNull().alias("no_integer"), F.coalesce(n, F.lit(0)).alias("row_id")).alias(DECIDED_BY)
+    return clean.where(F.col(key).isNotNull()).groupBy(key).agg(F.min(F.struct(rank, *attrs)).alias("best"))
 
 
-def _keyed_dimension(attrs: DataFrame, key: str, key_name: str, attr_cols: list) -> DataFrame:
-    keyed = row_index(attrs, [key], key_name)
-    return keyed.select(F.col(key_name).cast("bigint").alias(key_name), key, *attr_cols)
+def numbered_members(members: DataFrame, key: str, key_name: str, attrs: list, after=0) -> DataFrame:
+    """Dimension rows for first_attributes' members, numbered from after + 1 in key order."""
+    keyed = row_index(members, [key], "_number")
+    return keyed.select((F.col("_number") + after).cast("bigint").alias(key_name), key, *[f"best.{c}" for c in [*attrs, DECIDED_BY]])
 
 
 def dim_product(clean: DataFrame) -> DataFrame:
-    """One keyed row per product id with category, sub-category and name."""
-    return _keyed_dimension(first_attributes(clean, "product_id", PRODUCT_ATTRS), "product_id", "product_key", PRODUCT_ATTRS)
+    """One keyed row per product id with category, sub-category and name, and the line that decided them."""
+    return numbered_members(first_attributes(clean, "product_id", PRODUCT_ATTRS), "product_id", "product_key", PRODUCT_ATTRS)
 
 
 def dim_customer(clean: DataFrame) -> DataFrame:
-    """One keyed row per customer id with name and segment."""
-    return _keyed_dimension(first_attributes(clean, "customer_id", CUSTOMER_ATTRS), "customer_id", "customer_key", CUSTOMER_ATTRS)
+    """One keyed row per customer id with name and segment, and the line that decided them."""
+    return numbered_members(first_attributes(clean, "customer_id", CUSTOMER_ATTRS), "customer_id", "customer_key", CUSTOMER_ATTRS)
 
 
 def location_columns(clean: DataFrame) -> DataFrame:

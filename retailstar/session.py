@@ -39,8 +39,8 @@ def hadoop_path(spark: SparkSession, path: str):
 _copies: list[list[str]] = []
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Write df once as Parquet to the shared folder and continue from the stored copy.
+def materialize(df: DataFrame, session: SparkSession | None = None) -> DataFrame:
+    """Write df once as Parquet to the shared folder and continue from the stored copy, in another session if given.
 
     Later steps read only the columns and rows they need of it. It survives executor loss and cuts
     the lineage, so that nothing upstream is computed, or sampled, again.
@@ -49,7 +49,7 @@ def materialize(df: DataFrame) -> DataFrame:
     df.write.parquet(path)
     if _copies:
         _copies[-1].append(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    return (session or df.sparkSession).read.schema(df.schema).parquet(path)
 
 
 @contextmanager

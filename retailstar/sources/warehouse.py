@@ -15,6 +15,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from retailstar.operators.warehouse import DECIDED_BY
 from retailstar.schema import CLEAN_FIELDS, FACT_FIELDS, REJECT_FIELDS, STAR_TABLES, Star
 from retailstar.session import hadoop_path
 
@@ -41,6 +42,8 @@ class StarRun:
         base = base or {"tables": {}, "schemas": {}}
         self.tables: dict[str, list[str]] = {name: list(folders) for name, folders in base["tables"].items()}
         self.schemas: dict[str, dict] = dict(base["schemas"])
+        #: Per stream that loads the star: its last batch, and the folders of keyed_lines that it wrote.
+        self.streams: dict[str, dict] = dict(base.get("streams", {}))
 
     def write(self, name: str, df: DataFrame, append: bool = False) -> DataFrame:
         """Store a table, or more rows of it, and return the whole stored table."""
@@ -53,17 +56,20 @@ class StarRun:
         self.schemas[name] = df.schema.jsonValue()
         return self.read(name)
 
-    def read(self, name: str) -> DataFrame:
+    def read(self, name: str, folders: list[str] | None = None) -> DataFrame:
+        """A table, or the part of it in some of its folders."""
         reader = self.spark.read.schema(StructType.fromJson(self.schemas[name]))
-        parts = [reader.parquet(f"{self.dest}/{folder}") for folder in self.tables[name]]
-        table = reduce(DataFrame.unionByName, parts)
-        return table.select(*FACT_FIELDS) if name == "sales_fact" else table
+        paths = [f"{self.dest}/{folder}" for folder in (self.tables[name] if folders is None else folders)]
+        if name != "sales_fact":
+            return reader.parquet(*paths)
+        # Spark reads folders that are partitioned by year one by one.
+        return reduce(DataFrame.unionByName, [reader.parquet(path) for path in paths]).select(*FACT_FIELDS)
 
     def star(self) -> Star:
         """The star as stored so far."""
         t = {name: self.read(name) for name in STAR_TABLES + LINE_TABLES}
         return Star(
-            **{name: t[name] for name in STAR_TABLES if name != "sales_fact"}, fact=t["sales_fact"],
+            **{name: t[name].drop(DECIDED_BY) for name in STAR_TABLES if name != "sales_fact"}, fact=t["sales_fact"],
             rejects=t["rejected_lines"].select(*REJECT_FIELDS), clean=t["keyed_lines"].select(*CLEAN_FIELDS),
             extras={"keyed": t["keyed_lines"], "rejected_lines": t["rejected_lines"]})
 
@@ -71,7 +77,7 @@ class StarRun:
         """Make this run's tables the star that readers open; returns the stored row counts."""
         counts = {name: self.read(name).count() for name in STAR_TABLES}
         row = {"completed_at": datetime.now(timezone.utc).isoformat(timespec="microseconds"), "run_id": self.run_id,
-               "tables": self.tables, "schemas": self.schemas, "counts": counts}
+               "tables": self.tables, "schemas": self.schemas, "streams": self.streams, "counts": counts}
         # The time stands first in the line, so the largest line is the last run's.
         self.spark.createDataFrame([(json.dumps(row),)], "value string").coalesce(1).write.mode("append").text(f"{self.dest}/{COMPLETED}")
         return counts
