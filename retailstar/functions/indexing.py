@@ -9,7 +9,7 @@ the offset of its first row.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from retailstar.session import materialize
@@ -49,16 +49,13 @@ def row_index(df: DataFrame, order_by: list, name: str = "index", partitions: in
     )
 
 
-def ntile_of_index(index: Column, total: Column, buckets: int) -> Column:
-    """Bucket 1..buckets of the index-th row of `total` rows, as ntile() numbers it.
+def last_of_ntiles(rows: DataFrame, buckets: int) -> list[Row]:
+    """The last row of every ntile(buckets) bucket but the last, in the order of all columns.
 
-    The first (total mod buckets) buckets hold one row more than the rest.
+    The first (n mod buckets) buckets hold one row more than the rest, as ntile() has it. With fewer
+    rows than buckets, the last ones are empty and have no row here.
     """
-    q = F.floor(total / buckets)
-    r = total - q * buckets
-    big = r * (q + 1)
-    return (
-        F.when(index <= big, F.floor((index - 1) / (q + 1)) + 1)
-        .otherwise(r + F.floor((index - 1 - big) / q) + 1)
-        .cast("int")
-    )
+    n = rows.count()
+    ends = [b * (n // buckets) + min(b, n % buckets) for b in range(1, buckets)]
+    numbered = row_index(rows, rows.columns, "_index")
+    return numbered.where(F.col("_index").isin(ends)).orderBy("_index").drop("_index").collect()  # fewer rows than buckets

@@ -10,12 +10,13 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from retailstar.functions import measures as M
-from retailstar.functions.indexing import ntile_of_index, row_index
+from retailstar.functions.indexing import last_of_ntiles
 from retailstar.schema import Star
+from retailstar.session import materialize
 
 CUSTOMER = ["customer_id", "customer_name", "segment"]
 
@@ -67,8 +68,8 @@ def customer_lifetime_value(star: Star) -> DataFrame:
     ).orderBy(F.desc("total_revenue"), "customer_id")
 
 
-def _products_per_customer(star: Star) -> DataFrame:
-    pairs = star.fact.groupBy("customer_key", "product_key").agg(F.count(F.lit(1)).alias("_n"))
+def _products_per_customer(fact: DataFrame) -> DataFrame:
+    pairs = fact.groupBy("customer_key", "product_key").agg(F.count(F.lit(1)).alias("_n"))
     return pairs.groupBy("customer_key").agg(F.count(F.lit(1)).alias("PRODUCTS"))
 
 
@@ -77,7 +78,9 @@ def top_customers(star: Star, k: int = 10) -> DataFrame:
     per = _per_customer(star, F.count_distinct("order_id").alias("ORDERS"))
     top = per.orderBy(F.desc("REV"), "customer_id").limit(k)
     total = star.fact.select(F.sum("sales")).scalar()
-    return top.join(_products_per_customer(star), "customer_key").select(
+    top = materialize(top)  # k rows, so that only these customers' lines are counted
+    bought = _products_per_customer(star.fact.join(F.broadcast(top.select("customer_key")), "customer_key", "left_semi"))
+    return top.join(bought, "customer_key").select(
         *CUSTOMER,
         F.col("REV").alias("total_revenue"),
         F.col("ORDERS").alias("total_orders"),
@@ -129,24 +132,34 @@ def revenue_per_customer(star: Star) -> DataFrame:
     ).orderBy(F.desc_nulls_last("avg_revenue_per_customer"), "segment")
 
 
-def rfm_segments(star: Star, as_of=None) -> DataFrame:
-    """Recency, frequency and monetary quartile scores per customer, an rfm code and a named segment.
+def _ntile(rows: DataFrame, value: Column, tie: Column, buckets: int) -> Column:
+    """ntile(buckets) of each row in the order of value and tie."""
+    place = F.struct(value.alias("value"), tie.alias("tie"))
+    ends = last_of_ntiles(rows.select(value.alias("value"), tie.alias("tie")), buckets)
+    literal = [F.struct(F.lit(end["value"]).cast(rows.select(value).schema[0].dataType).alias("value"), F.lit(end["tie"]).alias("tie"))
+               for end in ends]
+    return sum((F.when(place > end, 1).otherwise(0) for end in literal), F.lit(1)).cast("int")
 
-    Quartiles follow ntile(4) over all customers with the customer id breaking
-    ties; each ordering is numbered with the distributed row index.
-    """
+
+def customer_activity(star: Star, as_of=None) -> DataFrame:
+    """Per customer: last purchase day, days since then, distinct orders (frequency) and revenue (monetary)."""
     per = star.fact.groupBy("customer_key").agg(
         F.max(F.to_date("order_date")).alias("last_purchase_date"),
         F.count_distinct("order_id").alias("frequency"),
         M.rev().alias("monetary"),
     ).join(star.dim_customer.select("customer_key", *CUSTOMER), "customer_key")
-    base = per.withColumn("recency_days", F.datediff(_as_of(as_of), "last_purchase_date"))
-    base = row_index(base, [F.desc("recency_days"), "customer_id"], "_ri")
-    base = row_index(base, ["frequency", "customer_id"], "_fi")
-    base = row_index(base, ["monetary", "customer_id"], "_mi")
-    n = base.select(F.count(F.lit(1))).scalar()
-    r, f, m = (ntile_of_index(F.col(c), n, 4) for c in ("_ri", "_fi", "_mi"))
-    scored = base.withColumns({"r_score": r, "f_score": f, "m_score": m})
+    return per.withColumn("recency_days", F.datediff(_as_of(as_of), "last_purchase_date").cast("int"))
+
+
+def rfm_segments(star: Star, as_of=None) -> DataFrame:
+    """Recency, frequency and monetary quartile scores per customer, an rfm code and a named segment.
+
+    Quartiles follow ntile(4) over all customers with the customer id breaking ties. Only the last
+    customer of each quartile is looked up; the others are scored by comparison with them.
+    """
+    base = materialize(customer_activity(star, as_of))
+    scores = {"r_score": -F.col("recency_days"), "f_score": F.col("frequency"), "m_score": F.col("monetary")}
+    scored = base.withColumns({name: _ntile(base, value, F.col("customer_id"), 4) for name, value in scores.items()})
     R, Fq, Mo = F.col("r_score"), F.col("f_score"), F.col("m_score")
     segment = (
         F.when((R >= 3) & (Fq >= 3) & (Mo >= 3), "Champions")
@@ -157,8 +170,7 @@ def rfm_segments(star: Star, as_of=None) -> DataFrame:
         .otherwise("Regular")
     )
     return scored.select(
-        *CUSTOMER, "last_purchase_date", F.col("recency_days").cast("int").alias("recency_days"),
-        "frequency", "monetary", "r_score", "f_score", "m_score",
+        *CUSTOMER, "last_purchase_date", "recency_days", "frequency", "monetary", "r_score", "f_score", "m_score",
         (R + Fq + Mo).alias("rfm_total_score"),
         F.concat(R.cast("string"), Fq.cast("string"), Mo.cast("string")).alias("rfm_code"),
         segment.alias("customer_segment"),

@@ -128,16 +128,19 @@ def category_trend(star: Star) -> DataFrame:
     ).orderBy("year", "month", F.desc("category_revenue"))
 
 
-def _basket_pairs(star: Star) -> DataFrame:
-    """order_id, k1 < k2 and pair_revenue of every two products of an order."""
+def _basket_pairs(star: Star, labels: DataFrame | None = None) -> DataFrame:
+    """order_id, k1 < k2 and pair_revenue of every two products of an order, and l1 and l2, their labels if given."""
     basket = star.fact.groupBy("order_id", "product_key").agg(
         F.count(F.lit(1)).alias("n"), F.sum("sales").cast(M.MONEY_SUM).alias("s")
     )
-    left = basket.select("order_id", F.col("product_key").alias("k1"), F.col("n").alias("n1"), F.col("s").alias("s1"))
-    right = basket.select(F.col("order_id").alias("o2"), F.col("product_key").alias("k2"), F.col("n").alias("n2"), F.col("s").alias("s2"))
-    return left.join(right, (F.col("order_id") == F.col("o2")) & (F.col("k1") < F.col("k2"))).select(
-        "order_id", "k1", "k2", (F.col("s1") * F.col("n2") + F.col("s2") * F.col("n1")).alias("pair_revenue")
-    )
+    names = {"product_key": "k", "n": "n", "s": "s"}
+    if labels is not None:
+        basket, names = basket.join(labels, "product_key"), names | {"label": "l"}
+    left, right = ([F.col(c).alias(f"{short}{i}") for c, short in names.items()] for i in (1, 2))
+    pairs = basket.select("order_id", *left).join(
+        basket.select(F.col("order_id").alias("o2"), *right), (F.col("order_id") == F.col("o2")) & (F.col("k1") < F.col("k2")))
+    return pairs.select("order_id", "k1", "k2", *["l1", "l2"] * (labels is not None),
+                        (F.col("s1") * F.col("n2") + F.col("s2") * F.col("n1")).alias("pair_revenue"))
 
 
 def product_affinity_by_key(star: Star, min_orders: int = 2) -> DataFrame:
@@ -161,19 +164,20 @@ def product_affinity(star: Star, k: int = 20, min_orders: int = 2) -> DataFrame:
     """Products bought together in one order at least `min_orders` times, with combined revenue; top k.
 
     Pairs are of lines with different product keys, the lower key first, grouped
-    by names and categories. Lines are first reduced to one row per (order,
+    by names and categories; a number stands for each (name, category) until the
+    pairs are counted. Lines are first reduced to one row per (order,
     product) with their count n and sales s, so an order contributes one row per
     product pair and the pair's line-level revenue is s1 x n2 + s2 x n1.
     """
-    pairs = _basket_pairs(star)
-    names = star.dim_product.select("product_key", "product_name", "category")
-    named = (
-        pairs.join(names.select(F.col("product_key").alias("k1"), F.col("product_name").alias("product_1"), F.col("category").alias("category_1")), "k1")
-        .join(names.select(F.col("product_key").alias("k2"), F.col("product_name").alias("product_2"), F.col("category").alias("category_2")), "k2")
-    )
-    group = ["product_1", "product_2", "category_1", "category_2"]
-    per_order = named.groupBy(*group, "order_id").agg(F.sum("pair_revenue").alias("r"))
-    agg = per_order.groupBy(*group).agg(
+    alike = Window.partitionBy("product_name", "category")
+    labelled = star.dim_product.select("product_key", "product_name", "category", F.min("product_key").over(alike).alias("label"))
+    per_order = _basket_pairs(star, labelled.select("product_key", "label")).groupBy("l1", "l2", "order_id").agg(F.sum("pair_revenue").alias("r"))
+    agg = per_order.groupBy("l1", "l2").agg(
         F.count(F.lit(1)).alias("times_bought_together"), F.sum("r").cast(M.MONEY_SUM).alias("combined_revenue")
     ).where(F.col("times_bought_together") >= min_orders)
-    return agg.orderBy(F.desc("times_bought_together"), *group).limit(k)
+    names = labelled.where("product_key = label")
+    for i in (1, 2):
+        agg = agg.join(names.select(
+            F.col("label").alias(f"l{i}"), F.col("product_name").alias(f"product_{i}"), F.col("category").alias(f"category_{i}")), f"l{i}")
+    group = ["product_1", "product_2", "category_1", "category_2"]
+    return agg.select(*group, "times_bought_together", "combined_revenue").orderBy(F.desc("times_bought_together"), *group).limit(k)

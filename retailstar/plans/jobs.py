@@ -11,9 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from retailstar.operators import cleaning as cl
-from retailstar.operators import audit, customer, features, forecasting, models, product, quality, reports, revenue, store
+from retailstar.operators import audit, backtesting, clusters, customer, features, forecasting, models, product, quality, reports, revenue, store
 from retailstar.operators import warehouse as wh
-from retailstar.plans import etl, merge, report, training
+from retailstar.plans import etl, merge, report, training, tuning
 from retailstar.plans.star import build_star
 from retailstar.schema import RAW_FIELDS, Star
 from retailstar.session import file_state, scratch_path
@@ -227,6 +227,10 @@ def rfm_segments(spark, folder):
     return customer.rfm_segments(star_of(spark, folder), as_of=FEED_AS_OF)
 
 
+def customer_clusters(spark, folder):
+    return clusters.customer_clusters(star_of(spark, folder), as_of=FEED_AS_OF, profile_dir=scratch_path(spark, "cluster_profile"))
+
+
 def cohort_retention(spark, folder):
     return customer.cohort_retention(star_of(spark, folder))
 
@@ -415,6 +419,14 @@ def forecast_rolling(spark, folder):
     return forecasting.forecast_rolling(model, data.series, 7)
 
 
+def backtest_forecasts(spark, folder):
+    return backtesting.backtest_forecasts(daily_sales(spark, folder), errors_dir=scratch_path(spark, "backtest_errors"))
+
+
+def tune_forecaster(spark, folder):
+    return tuning.tune_forecaster(_forecast_data(spark, folder), scratch_path(spark, "tuned_model"), scratch_path(spark, "tuned_errors"))
+
+
 def fit_linear_by_store(spark, folder):
     return _linear(spark, folder, ("store_id",))[0].coefficients
 

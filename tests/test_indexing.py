@@ -1,7 +1,7 @@
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from retailstar.functions.indexing import ntile_of_index, row_index
+from retailstar.functions.indexing import last_of_ntiles, row_index
 from retailstar.operators.warehouse import surrogate_keys
 
 
@@ -17,7 +17,8 @@ def test_ntile_matches_builtin(spark):
     for n in [1, 2, 3, 4, 5, 7, 10, 33]:
         df = spark.range(1, n + 1)
         expected = [r.b for r in df.select(F.ntile(4).over(Window.orderBy("id")).alias("b")).orderBy("id").collect()]
-        got = [r.b for r in df.select(ntile_of_index(F.col("id"), F.lit(n), 4).alias("b")).orderBy("id").collect()]
+        ends = [r.id for r in last_of_ntiles(df, 4)]
+        got = [1 + sum(i > end for end in ends) for i in range(1, n + 1)]
         assert got == expected, n
 
 
