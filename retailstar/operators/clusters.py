@@ -25,6 +25,9 @@ UNIT = 1_000_000
 #: Grid steps per axis for the summary that starts are tried on.
 GRID = 32
 STARTS = 20
+#: Squared distances inside cells may make up this share of the clusters' cost before the grid is refined.
+HIDDEN = 0.05
+LEVELS = 4
 #: Rounds end once at most this share of all customers is nearer to another cluster's mean.
 SETTLED = 0.001
 
@@ -44,9 +47,9 @@ def scaled_points(activity: DataFrame) -> DataFrame:
     return whole.withColumns(scaled)
 
 
-def best_start(points: np.ndarray, weights: np.ndarray, k: int, starts: int = STARTS, seed: int = 0) -> np.ndarray:
-    """Centres of the cheapest of several k-means runs over weighted points, each begun far apart at random."""
-    rng, best = np.random.default_rng(seed), (math.inf, points[:k])
+def best_start(points: np.ndarray, weights: np.ndarray, k: int, starts: int = STARTS, seed: int = 0) -> tuple[np.ndarray, float]:
+    """Centres and cost of the cheapest of several k-means runs over weighted points, each begun far apart at random."""
+    rng, best = np.random.default_rng(seed), (points[:k], math.inf)
     for _ in range(starts):
         centres = points[rng.choice(len(points), 1, p=weights / weights.sum())]
         while len(centres) < k:
@@ -63,8 +66,8 @@ def best_start(points: np.ndarray, weights: np.ndarray, k: int, starts: int = ST
             if np.array_equal(moved, centres):
                 break
             centres = moved
-        best = min(best, (float(weights @ distance.min(axis=1)), centres), key=lambda run: run[0])
-    return best[1]
+        best = min(best, (centres, float(weights @ distance.min(axis=1))), key=lambda run: run[1])
+    return best
 
 
 def _distance(centre: np.ndarray) -> Column:
@@ -77,15 +80,32 @@ def _nearest(centres: np.ndarray) -> Column:
 
 
 def _starts(points: DataFrame, k: int) -> np.ndarray:
-    """k starting centres from a summary of all points on a grid of at most GRID^3 cells; fewer for fewer distinct points."""
+    """k starting centres from a summary of all points on a grid; fewer for fewer distinct points.
+
+    If too much of what tells points apart is hidden inside cells, as far outliers cause it, every
+    cluster gets a grid of its own, of at most GRID^3 cells.
+    """
     distinct = points.select(*AXES).distinct().limit(k + 1).collect()
     if len(distinct) <= k:
         return np.array(sorted(map(tuple, distinct)), dtype=float).reshape(-1, len(AXES))
-    ends = points.agg(*[F.min(c).alias(f"{c}0") for c in AXES], *[F.max(c).alias(f"{c}1") for c in AXES]).first()
-    cell = [F.floor((F.col(c) - ends[f"{c}0"]) * GRID / (ends[f"{c}1"] - ends[f"{c}0"] + 1)) for c in AXES]
-    cells = points.groupBy(*cell).agg(F.count(F.lit(1)).alias("n"), *[F.sum(c).alias(c) for c in AXES]).select("n", *AXES).collect()
-    cells = np.array(sorted(map(tuple, cells)), dtype=float)
-    centres = best_start(cells[:, 1:] / cells[:, :1], cells[:, 0], k)
+    centres = np.zeros((1, len(AXES)))
+    for _ in range(LEVELS):
+        near = points.withColumn("near", _nearest(centres)["number"])
+        boxes = near.groupBy("near").agg(F.array(*[F.min(c) for c in AXES]).alias("low"), F.array(*[F.max(c) for c in AXES]).alias("high"))
+        boxes = {row["near"]: row for row in boxes.collect()}
+
+        def end(side: str, axis: int) -> Column:
+            return F.element_at(F.array(*[F.lit(boxes[i][side][axis] if i in boxes else 0) for i in range(len(centres))]), F.col("near") + 1)
+
+        cell = [F.floor((F.col(c) - end("low", i)) * GRID / (end("high", i) - end("low", i) + 1)) for i, c in enumerate(AXES)]
+        squares = sum(F.col(c).cast("decimal(19,0)") * F.col(c) for c in AXES)
+        cells = near.groupBy("near", *cell).agg(F.count(F.lit(1)).alias("n"), *[F.sum(c).alias(c) for c in AXES], F.sum(squares).alias("squares"))
+        rows = sorted(map(tuple, cells.select("n", *AXES, "squares").collect()))
+        hidden = sum(float(n * int(squared) - sum(v * v for v in sums)) / n for n, *sums, squared in rows)  # exact before it is divided
+        cells = np.array([row[:-1] for row in rows], dtype=float)
+        centres, paid = best_start(cells[:, 1:] / cells[:, :1], cells[:, 0], k)
+        if hidden <= HIDDEN * paid:
+            break
     # With fewer cells than clusters, the rest start in one place and are moved apart later.
     return np.vstack([centres, np.repeat(centres[:1], k - len(centres), axis=0)])
 
