@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from retailstar.operators import cleaning as cl
-from retailstar.operators import audit, backtesting, clusters, customer, features, forecasting, models, product, quality, reports, revenue, store
+from retailstar.operators import (
+    audit, backtesting, bundles, clusters, customer, features, forecasting, models, product, quality, reports, revenue, shifts, store)
 from retailstar.operators import warehouse as wh
 from retailstar.plans import etl, merge, report, training, tuning
 from retailstar.plans.star import build_star
@@ -205,6 +206,10 @@ def product_affinity_by_key(spark, folder):
     return product.product_affinity_by_key(star_of(spark, folder))
 
 
+def product_bundles(spark, folder):
+    return bundles.product_bundles(star_of(spark, folder))
+
+
 # ---- customer ---------------------------------------------------------------
 
 def customer_lifetime_value(spark, folder):
@@ -277,6 +282,10 @@ def store_category_rank(spark, folder):
     return store.store_category_rank(star_of(spark, folder))
 
 
+def sales_level_shifts(spark, folder):
+    return shifts.sales_level_shifts(star_of(spark, folder))
+
+
 # ---- data quality -----------------------------------------------------------
 
 def date_parse_report(spark, folder):
