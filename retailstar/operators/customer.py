@@ -50,7 +50,11 @@ def tier_column(orders, revenue):
 
 def customer_lifetime_value(star: Star) -> DataFrame:
     """Per customer: orders, items, revenue, profit, purchase span, monthly value estimate and tier."""
-    per = _per_customer(star, F.count_distinct("order_id").alias("ORDERS"))
+    return lifetime_values(_per_customer(star, F.count_distinct("order_id").alias("ORDERS")))
+
+
+def lifetime_values(per: DataFrame) -> DataFrame:
+    """customer_lifetime_value from each customer's sums."""
     tenure = F.datediff("last_day", "first_day")
     monthly = F.when(tenure > 0, M.ratio(F.col("REV") * 30, tenure)).otherwise(F.col("REV").cast("double"))
     return per.select(
@@ -80,7 +84,12 @@ def top_customers(star: Star, k: int = 10) -> DataFrame:
     total = star.fact.select(F.sum("sales")).scalar()
     top = materialize(top)  # k rows, so that only these customers' lines are counted
     bought = _products_per_customer(star.fact.join(F.broadcast(top.select("customer_key")), "customer_key", "left_semi"))
-    return top.join(bought, "customer_key").select(
+    return top_rows(top.join(bought, "customer_key"), total)
+
+
+def top_rows(top: DataFrame, total: Column) -> DataFrame:
+    """top_customers from their sums and the revenue of all customers."""
+    return top.select(
         *CUSTOMER,
         F.col("REV").alias("total_revenue"),
         F.col("ORDERS").alias("total_orders"),

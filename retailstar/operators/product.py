@@ -25,7 +25,11 @@ def _per_product(star: Star, *extra) -> DataFrame:
 
 def top_products_by_revenue(star: Star, k: int = 10) -> DataFrame:
     """The k products with the highest revenue (ties by product id), with units, customers, price, profit, margin."""
-    per = _per_product(star, F.count_distinct("customer_key").alias("CUSTS"))
+    return best_sellers(_per_product(star, F.count_distinct("customer_key").alias("CUSTS")), k)
+
+
+def best_sellers(per: DataFrame, k: int = 10) -> DataFrame:
+    """top_products_by_revenue from each product's sums."""
     return per.orderBy(F.desc("REV"), "product_id").limit(k).select(
         *PRODUCT,
         F.col("REV").alias("total_revenue"),
@@ -52,7 +56,12 @@ def top_products_by_quantity(star: Star, k: int = 10) -> DataFrame:
 
 def category_contribution(star: Star) -> DataFrame:
     """Revenue, units, lines and profit per category, with share of revenue and rank."""
-    per = _per_product(star).groupBy("category").agg(
+    return category_rows(_per_product(star))
+
+
+def category_rows(products: DataFrame) -> DataFrame:
+    """category_contribution from each product's sums."""
+    per = products.groupBy("category").agg(
         F.sum("REV").cast(M.MONEY_SUM).alias("category_revenue"),
         F.sum("QTY").cast(M.QTY_SUM).alias("total_quantity"),
         F.sum("N").alias("transaction_count"),

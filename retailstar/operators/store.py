@@ -34,7 +34,12 @@ def _rank_desc(c):
 
 def store_ranking(star: Star) -> DataFrame:
     """Stores with sales, ranked by revenue, profit and margin."""
-    per = _store_metrics(star).select(
+    return ranked_stores(_store_metrics(star))
+
+
+def ranked_stores(metrics: DataFrame) -> DataFrame:
+    """store_ranking from each store's sums."""
+    per = metrics.select(
         *STORE,
         F.col("REV").alias("total_revenue"),
         F.col("QTY").alias("total_units_sold"),
@@ -59,6 +64,11 @@ def _per_region(lines: DataFrame) -> DataFrame:
         M.rev().alias("total_revenue"), M.qty().alias("total_units_sold"), M.lines().alias("transaction_count"),
         F.count_distinct("customer_key").alias("unique_customers"), M.profit().alias("total_profit"),
     )
+    return region_rows(agg)
+
+
+def region_rows(agg: DataFrame) -> DataFrame:
+    """Performance per region from each region's sums."""
     whole = F.sum("total_revenue").over(Window.partitionBy())  # one row per region: small
     return agg.select(
         "region", "store_count", "total_revenue", "total_units_sold", "transaction_count", "unique_customers",

@@ -7,6 +7,8 @@ way a warehouse is built once and then queried many times.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,7 +16,7 @@ from retailstar.operators import cleaning as cl
 from retailstar.operators import (
     audit, backtesting, bundles, clusters, customer, features, forecasting, models, product, quality, reports, revenue, shifts, store)
 from retailstar.operators import warehouse as wh
-from retailstar.plans import etl, merge, report, training, tuning
+from retailstar.plans import etl, merge, refresh, report, training, tuning
 from retailstar.plans.star import build_star
 from retailstar.schema import RAW_FIELDS, Star
 from retailstar.session import file_state, scratch_path
@@ -553,3 +555,21 @@ def incremental_star_merge(spark, folder, cutoff=MERGE_CUTOFF):
     t = F.lit(cutoff).cast("timestamp_ntz")
     build_star(lines.where(F.col("received_at") < t), store_register(spark, folder), dest=dest)
     return merge.merge_into_star(spark, dest, lines.where(F.col("received_at") >= t)).dim_customer
+
+
+REPORT_CUTOFFS = ["2022-01-01 00:00:00", "2023-01-01 00:00:00"]
+
+
+def refresh_kpis(spark, folder, cutoffs=REPORT_CUTOFFS):
+    """The standard report's figures after each of several batches of the feed, kept current from the batches alone."""
+    lines, dest, report_dir = feed(spark, folder), scratch_path(spark, "warehouse"), scratch_path(spark, "report")
+    number = sum((F.when(F.col("received_at") >= F.lit(c).cast("timestamp_ntz"), 1).otherwise(0) for c in cutoffs), F.lit(1))
+    figures = []
+    for batch in range(1, len(cutoffs) + 2):
+        arrived = lines.where(number == batch)
+        if batch == 1:
+            build_star(arrived, store_register(spark, folder), dest=dest)
+        else:
+            merge.merge_into_star(spark, dest, arrived)
+        figures.append(report.profiles(refresh.refresh_report(spark, dest, report_dir)).select(F.lit(batch).alias("batch"), "*"))
+    return reduce(DataFrame.unionByName, figures)

@@ -87,10 +87,15 @@ def report_tables(star: Star, out_dir: str, names=None, options: dict | None = N
 
 def analyse_stored_star(star: Star, out_dir: str, options: dict | None = None) -> DataFrame:
     """Run and store every KPI of a star and summarise the leading numeric columns of each result."""
-    spark, parts = star.fact.sparkSession, []
+    spark, results = star.fact.sparkSession, {}
     for row in report_tables(star, out_dir, "all", options).collect():  # one row per KPI
         if row["status"] != "ok":
             raise RuntimeError(f"{row['kpi_name']} failed: {row['error']}")
-        profile = column_profile(spark.read.parquet(f"{out_dir}/{row['kpi_name']}"))
-        parts.append(profile.select(F.lit(row["kpi_name"]).alias("kpi_name"), "*"))
-    return reduce(DataFrame.unionByName, parts)
+        results[row["kpi_name"]] = spark.read.parquet(f"{out_dir}/{row['kpi_name']}")
+    return profiles(results, 5)
+
+
+def profiles(results: dict[str, DataFrame], columns: int | None = None) -> DataFrame:
+    """column_profile of every KPI's result, of all its numeric columns or of the first ones."""
+    return reduce(DataFrame.unionByName, [
+        column_profile(result, columns).select(F.lit(name).alias("kpi_name"), "*") for name, result in results.items()])

@@ -33,6 +33,13 @@ def last_run(spark: SparkSession, dest: str) -> dict | None:
     return json.loads(row) if row else None
 
 
+def record_run(spark: SparkSession, dest: str, run: dict) -> None:
+    """Make a run the last completed one under dest."""
+    # The time stands first in the line, so the largest line is the last run's.
+    line = json.dumps({"completed_at": datetime.now(timezone.utc).isoformat(timespec="microseconds"), **run})
+    spark.createDataFrame([(line,)], "value string").coalesce(1).write.mode("append").text(f"{dest}/{COMPLETED}")
+
+
 class StarRun:
     """One run's writes. Tables of `base`, an earlier run, stay part of the star unless replaced."""
 
@@ -76,10 +83,8 @@ class StarRun:
     def complete(self) -> dict[str, int]:
         """Make this run's tables the star that readers open; returns the stored row counts."""
         counts = {name: self.read(name).count() for name in STAR_TABLES}
-        row = {"completed_at": datetime.now(timezone.utc).isoformat(timespec="microseconds"), "run_id": self.run_id,
-               "tables": self.tables, "schemas": self.schemas, "streams": self.streams, "counts": counts}
-        # The time stands first in the line, so the largest line is the last run's.
-        self.spark.createDataFrame([(json.dumps(row),)], "value string").coalesce(1).write.mode("append").text(f"{self.dest}/{COMPLETED}")
+        row = {"run_id": self.run_id, "tables": self.tables, "schemas": self.schemas, "streams": self.streams, "counts": counts}
+        record_run(self.spark, self.dest, row)
         return counts
 
 

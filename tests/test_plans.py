@@ -2,7 +2,10 @@
 
 import pytest
 
-from retailstar.plans import jobs
+from retailstar.plans import jobs, merge, refresh, report
+from retailstar.plans.star import build_star
+
+from helpers import feed, stores
 
 KPIS = ["monthly_revenue", "top_products_by_revenue", "customer_lifetime_value", "store_ranking",
         "product_affinity", "rfm_segments", "city_performance", "clean_sales", "check_constraints"]
@@ -29,3 +32,29 @@ def test_kpi_scans_the_stored_fact_once(spark, data_dir, capsys):
     plan = capsys.readouterr().out
     assert plan.count("/sales_fact]") == 1 and "/keyed_lines]" not in plan
     assert "ReadSchema: struct<date_key:int,sales:decimal(15,2)>" in plan
+
+
+def test_report_kept_current_equals_a_new_one(spark, tmp_path, monkeypatch):
+    """Later lines change a product's category and a customer's name, resend old lines and sell in old months."""
+    def line(i, **changes):
+        return {**dict(row_id=100 - i, order_id=f"O{i // 2}", order_date=f"2021-{1 + i % 5:02}-05", customer_id=f"C{i % 4}", customer_name=f"N{i // 9}",
+                       product_id=f"P{i % 3}", category=f"Cat {i // 7}", sales=10 * i, profit=i, quantity=1 + i % 2), **changes}
+
+    batches = [[line(i) for i in range(0, 12)], [line(i) for i in range(8, 20)], [line(3)], [line(i, city=None) for i in range(2)]]
+    dest, out = str(tmp_path / "wh"), str(tmp_path / "report")
+    read, everything = [], []
+    plain = refresh.reduced
+    monkeypatch.setattr(refresh, "reduced", lambda fact: read.append(fact.count()) or plain(fact))
+    for i, batch in enumerate(batches):
+        everything += batch
+        if i:
+            merge.merge_into_star(spark, dest, feed(spark, batch))
+        else:
+            build_star(feed(spark, batch), stores(spark), dest=dest)
+        found = refresh.refresh_report(spark, dest, out)
+        full = build_star(feed(spark, everything), stores(spark)) if i % 2 else None
+        for name in report.STANDARD if full else []:
+            expected = report.KPIS[name](full)
+            assert found[name].schema.simpleString() == expected.schema.simpleString(), name
+            assert sorted(map(tuple, found[name].collect()), key=repr) == sorted(map(tuple, expected.collect()), key=repr), name
+    assert read == [12, 8, 0]  # the third batch was known already, the fourth has only rejects
