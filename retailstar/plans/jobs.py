@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from retailstar.operators import cleaning as cl
 from retailstar.operators import (
-    audit, backtesting, bundles, clusters, customer, features, forecasting, models, product, quality, reports, revenue, shifts, store)
+    audit, backtesting, bundles, clusters, customer, features, forecasting, matching, models, product, quality, reports, revenue, shifts, store)
 from retailstar.operators import warehouse as wh
 from retailstar.plans import etl, merge, refresh, report, training, tuning
 from retailstar.plans.star import build_star
@@ -238,6 +238,10 @@ def customer_clusters(spark, folder):
     return clusters.customer_clusters(star_of(spark, folder), as_of=FEED_AS_OF, profile_dir=scratch_path(spark, "cluster_profile"))
 
 
+def similar_customers(spark, folder):
+    return matching.similar_customers(star_of(spark, folder), scratch_path(spark, "similar_cities"))
+
+
 def cohort_retention(spark, folder):
     return customer.cohort_retention(star_of(spark, folder))
 
