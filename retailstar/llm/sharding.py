@@ -47,17 +47,24 @@ def hilbert_position(cells: np.ndarray, bits: int) -> np.ndarray:
     return position
 
 
-def _as_number(name: str, df: DataFrame) -> Column:
-    """A number in the same order as the column: for text, its first seven bytes."""
-    if isinstance(df.schema[name].dataType, StringType):
-        return F.conv(F.rpad(F.substring(F.hex(F.col(name)), 1, 14), 14, "0"), 16, 10).cast("double")
-    return F.col(name).cast("double")
+def _with_numbers(df: DataFrame, dimensions: list[str]) -> tuple[DataFrame, dict[str, Column]]:
+    """df and, per dimension, a number in the column's order: for text, the place among all distinct values."""
+    numbers = {}
+    for i, name in enumerate(dimensions):
+        if isinstance(df.schema[name].dataType, StringType):
+            places = row_index(df.select(name).where(F.col(name).isNotNull()).distinct(), [name], f"_place{i}")
+            df = df.join(places, name, "left")
+            numbers[name] = F.col(f"_place{i}").cast("double")
+        else:
+            numbers[name] = F.col(name).cast("double")
+    return df, numbers
 
 
 def curve_positions(df: DataFrame, dimensions: list[str], bits: int = BITS) -> DataFrame:
     """Add curve: the position of each row by its cells. A null lies in the first cell of its dimension."""
     shares = [i / 2**bits for i in range(1, 2**bits)]
-    numbers = {name: _as_number(name, df) for name in dimensions}
+    columns = df.columns
+    df, numbers = _with_numbers(df, dimensions)
     cuts = df.agg(*[F.percentile_approx(value, shares, 1000).alias(name) for name, value in numbers.items()]).first()
     cells = []
     for name, value in numbers.items():
@@ -71,7 +78,7 @@ def curve_positions(df: DataFrame, dimensions: list[str], bits: int = BITS) -> D
     def position(cells: pd.Series) -> pd.Series:
         return pd.Series(hilbert_position(np.stack(cells.to_list()), bits))
 
-    return df.withColumn("curve", position(F.array(*cells)))
+    return df.select(*columns, position(F.array(*cells)).alias("curve"))
 
 
 def shard_documents(documents: DataFrame, dimensions: list[str], shards: int = 16) -> DataFrame:

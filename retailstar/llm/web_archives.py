@@ -36,8 +36,8 @@ _SAME_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-diges
 
 
 def open_store(uri: str) -> tuple[fs.FileSystem, str]:
-    """File system and path of a URI, also in the short form file:/folder."""
-    return fs.FileSystem.from_uri(re.sub(r"^file:/(?!/)", "file:///", uri))
+    """File system and path of a URI, also in the forms that Spark uses: file:/folder and s3a://bucket/folder."""
+    return fs.FileSystem.from_uri(re.sub(r"^s3[an]://", "s3://", re.sub(r"^file:/(?!/)", "file:///", uri)))
 
 
 def record(page_id: int | None, url: str | None, payload: bytes, digest: str, refers_to: int | None, date: str) -> bytes:
@@ -159,7 +159,9 @@ def read_archives(packages: DataFrame, with_payload: bool = False) -> DataFrame:
                         rows, held = [], 0
             yield pa.RecordBatch.from_pylist(rows, arrow)
 
-    return packages.select("path").repartition("path").mapInArrow(run, schema)
+    # With a number given, Spark does not merge the tasks again, short as their paths are.
+    tasks = int(packages.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return packages.select("path").repartition(tasks, "path").mapInArrow(run, schema)
 
 
 def archived_pages(pages: DataFrame) -> DataFrame:

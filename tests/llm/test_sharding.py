@@ -40,3 +40,10 @@ def test_filters_skip_most_shards(spark):
         F.min("lang").alias("a"), F.max("lang").alias("b"), F.min("length").alias("c"), F.max("length").alias("d")).collect()
     assert sum(r.a <= "en" <= r.b for r in shards) <= 8
     assert sum(r.c <= 500_000 <= r.d for r in shards) <= 8
+
+
+def test_texts_with_a_common_beginning_lie_apart(spark):
+    rows = [(i, "t", f"https://site.example/{i % 40:02}", 1, None) for i in range(4000)]
+    found = shard_documents(spark.createDataFrame(rows, DOCS), ["lang", "length"])
+    assert found.groupBy("lang").agg(F.min("curve").alias("at")).select("at").distinct().count() > 25
+    assert found.where("lang = 'https://site.example/07'").select("shard").distinct().count() <= 2

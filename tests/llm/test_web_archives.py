@@ -4,10 +4,12 @@ import hashlib
 import io
 import random
 import zipfile
+from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import functions as F
 
-from retailstar.llm.web_archives import read_archives, write_archives
+from retailstar.llm.web_archives import open_store, read_archives, write_archives
 from retailstar.llm.zip_ranges import RangeReader, data_start, members
 
 
@@ -24,6 +26,8 @@ def test_round_trip(spark, tmp_path):
     pages = spark.createDataFrame(rows, "page_id bigint, url string, html string").repartition(3)
     packages = spark.createDataFrame(write_archives(pages, f"file:{tmp_path}/out", package_bytes=3000).collect())
     assert packages.count() > 5
+    tasks = read_archives(packages).select(F.spark_partition_id()).distinct().count()
+    assert tasks > 1
     found = read_archives(packages, with_payload=True).collect()
     first = {}
     for i, _, html in sorted((r for r in rows if r[0] is not None), key=lambda r: r[0]):
@@ -66,3 +70,11 @@ def test_refuses_other_files():
         package.writestr("a", b"a" * 100)
     with pytest.raises(ValueError, match="compressed"):
         members(RangeReader(out, len(out.getvalue())))
+
+
+def test_addresses_as_spark_writes_them(monkeypatch):
+    asked = []
+    monkeypatch.setattr("retailstar.llm.web_archives.fs", SimpleNamespace(FileSystem=SimpleNamespace(from_uri=asked.append)))
+    for uri in ("s3a://bucket/a b", "file:/tmp/x", "file:///tmp/x", "hdfs://h/x"):
+        open_store(uri)
+    assert asked == ["s3://bucket/a b", "file:///tmp/x", "file:///tmp/x", "hdfs://h/x"]
