@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from retailstar.operators import cleaning as cl
 from retailstar.operators import (
-    audit, backtesting, bundles, clusters, customer, features, forecasting, matching, models, product, quality, reports, revenue, shifts, store)
+    audit, backtesting, bundles, clusters, customer, features, forecasting, matching, models, periods, product, quality, reports, revenue, shifts, store)
 from retailstar.operators import warehouse as wh
 from retailstar.plans import etl, merge, refresh, report, training, tuning
 from retailstar.plans.star import build_star
@@ -292,6 +292,10 @@ def sales_level_shifts(spark, folder):
     return shifts.sales_level_shifts(star_of(spark, folder))
 
 
+def compare_periods(spark, folder, period=("2023-01-01", "2023-12-31"), previous=("2022-01-01", "2022-12-31")):
+    return periods.compare_periods(star_of(spark, folder), period, previous)
+
+
 # ---- data quality -----------------------------------------------------------
 
 def date_parse_report(spark, folder):
