@@ -7,6 +7,7 @@ way a warehouse is built once and then queried many times.
 
 from __future__ import annotations
 
+import datetime as dt
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,9 +15,9 @@ from pyspark.sql import functions as F
 
 from retailstar.operators import cleaning as cl
 from retailstar.operators import (
-    audit, backtesting, bundles, clusters, customer, features, forecasting, matching, models, periods, product, quality, reports, revenue, shifts, store)
+    audit, backtesting, bundles, churn, clusters, customer, features, forecasting, matching, models, periods, product, quality, reports, revenue, shifts, store)
 from retailstar.operators import warehouse as wh
-from retailstar.plans import etl, merge, refresh, report, training, tuning
+from retailstar.plans import etl, merge, refresh, report, retraining, training, tuning
 from retailstar.plans.star import build_star
 from retailstar.schema import RAW_FIELDS, Star
 from retailstar.session import file_state, scratch_path
@@ -250,6 +251,14 @@ def churn_indicators(spark, folder):
     return customer.churn_indicators(star_of(spark, folder), as_of=FEED_AS_OF)
 
 
+# Start of the last quarter of the feed, so that what customers did next is known.
+CHURN_AS_OF = dt.date(2023, 10, 1)
+
+
+def predict_churn(spark, folder, as_of=CHURN_AS_OF):
+    return churn.predict_churn(star_of(spark, folder), as_of, scratch_path(spark, "churn_model"), scratch_path(spark, "churn_errors"))
+
+
 # ---- store ------------------------------------------------------------------
 
 def store_ranking(spark, folder):
@@ -446,6 +455,11 @@ def tune_forecaster(spark, folder):
     return tuning.tune_forecaster(_forecast_data(spark, folder), scratch_path(spark, "tuned_model"), scratch_path(spark, "tuned_errors"))
 
 
+def retrain_forecaster(spark, folder):
+    return retraining.retrain_forecaster(feature_table(spark, folder), features.feature_names(),
+                                         scratch_path(spark, "retrained_models"), scratch_path(spark, "retraining_errors"))
+
+
 def fit_linear_by_store(spark, folder):
     return _linear(spark, folder, ("store_id",))[0].coefficients
 
