@@ -65,35 +65,45 @@ def line_features(texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return np.hstack([own, before, after]), visible, bounds
 
 
+def _joined(products: np.ndarray, place: np.ndarray, back: bool) -> np.ndarray:
+    """Products of each line's 2x2 matrix with those of all lines before it in its text, or after it, up to a factor.
+
+    products: 2 x 2 x lines; place: number of such lines. Every pass doubles the lines a product covers,
+    so the passes grow with the logarithm of the longest text.
+    """
+    step, at = 1, np.flatnonzero(place)
+    entries = [products[i, j] for i in (0, 1) for j in (0, 1)]
+    while len(at):
+        one, other = ([x.take(side) for x in entries] for side in ((at - step, at) if back else (at, at + step)))
+        both = [one[2 * i] * other[j] + one[2 * i + 1] * other[2 + j] for i in (0, 1) for j in (0, 1)]
+        scale = 1 / sum(both)
+        for entry, joined in zip(entries, both):
+            entry[at] = joined * scale
+        step *= 2
+        at = at[place[at] >= step]
+    return products
+
+
 def chain_marginals(scores: np.ndarray, bounds: np.ndarray, moves: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Chance of label 1 for every line, and the expected number of transitions between labels.
 
     scores: log-odds of label 1 by the line's features; moves: 2x2 weights of transitions.
     """
     counts = np.diff(bounds)
-    order = np.argsort(-counts, kind="stable")
-    counts, begin = counts[order], bounds[:-1][order]
-    steps = int(counts[0]) if len(counts) else 0
-    active = np.searchsorted(-counts, -np.arange(steps), side="left")
+    before = np.arange(len(scores)) - np.repeat(bounds[:-1], counts)
+    after = np.repeat(counts, counts) - before - 1
     bad = 1 / (1 + np.exp(-np.clip(scores, -30, 30)))
-    node = np.column_stack([1 - bad, bad])
-    forward, backward = np.empty_like(node), np.ones_like(node)
-    state = None
-    for t, n in enumerate(active):
-        at = begin[:n] + t
-        state = node[at] if state is None else (state[:n] @ moves) * node[at]
-        state /= state.sum(axis=1, keepdims=True)
-        forward[at] = state
-    expected = np.zeros((2, 2))
-    for t in range(steps - 1, 0, -1):
-        at = begin[: active[t]] + t
-        ahead = node[at] * backward[at]
-        both = forward[at - 1][:, :, None] * moves * ahead[:, None, :]
-        expected += (both / both.sum(axis=(1, 2), keepdims=True)).sum(axis=0)
-        back = ahead @ moves.T
-        backward[at - 1] = back / back.sum(axis=1, keepdims=True)
+    node = np.stack([1 - bad, bad])
+    step = moves[:, :, None] * node
+    # A text's first line has no label before it, and its last line none after it.
+    forward = _joined(np.where(before > 0, step, node), before, True).sum(axis=0)
+    ahead = np.ones_like(step)
+    ahead[:, :, :-1] = np.where(after[:-1] > 0, step[:, :, 1:], 1.0)
+    backward = _joined(ahead, after, False).sum(axis=1)
+    inner = np.flatnonzero(before)
+    pairs = forward[:, None, inner - 1] * step[:, :, inner] * backward[:, inner]
     both = forward * backward
-    return both[:, 1] / both.sum(axis=1), expected
+    return both[1] / both.sum(axis=0), (pairs / pairs.sum(axis=(0, 1))).sum(axis=2)
 
 
 @dataclass

@@ -1,6 +1,7 @@
 """Held-out accuracy of both classifiers on made-up documents, and their results for odd rows."""
 
 import random
+import time
 
 import numpy as np
 
@@ -56,6 +57,27 @@ def test_marginals_equal_enumeration():
     np.testing.assert_allclose(expected, total)
 
 
+def test_marginals_of_a_very_long_text():
+    """Line by line, next to short texts; and in a time that allows hundreds of fitting steps."""
+    rng = np.random.default_rng(4)
+    moves, bounds = np.array([[3.0, 0.2], [0.1, 2.0]]), np.array([0, 3, 200_003, 200_003, 200_004])
+    scores = rng.normal(size=bounds[-1], scale=3)
+    began = time.perf_counter()
+    found, expected = chain_marginals(scores, bounds, moves)
+    assert time.perf_counter() - began < 5
+    node = np.column_stack([1 / (1 + np.exp(scores)), 1 / (1 + np.exp(-scores))])
+    forward, backward = node.copy(), np.ones_like(node)
+    for t in range(4, 200_003):
+        forward[t] *= forward[t - 1] @ moves
+        forward[t] /= forward[t].sum()
+    for t in range(200_001, 2, -1):
+        backward[t] = moves @ (node[t + 1] * backward[t + 1])
+        backward[t] /= backward[t].sum()
+    both = (forward * backward)[3:200_003]
+    np.testing.assert_allclose(found[3:200_003], both[:, 1] / both.sum(axis=1))
+    np.testing.assert_allclose(expected.sum(), 2 + 199_999)
+
+
 def test_toxicity_and_its_sentences(spark):
     rng = random.Random(5)
     rows, labels = [], []
