@@ -19,11 +19,7 @@ from retailstar.llm.labelled import labelled_sample
 from retailstar.llm.scratch import Scratch
 from retailstar.llm.words import Texts, mix, random_words, text_chunks, words
 
-#: Terms with a weight, at most.
-VOCABULARY = 5000
-#: Sampled documents that must have a term before it can get a weight.
-MIN_DOCUMENTS = 5
-#: Least evidence for a term: the log ratio of its shares, in units of about its standard error.
+#: Least evidence for a term to get a weight: the log ratio of its shares, in units of about its standard error.
 MIN_EVIDENCE = 4.0
 #: Bytes of a word's beginning that count as a term of their own, which covers inflected forms.
 STEM = 4
@@ -104,7 +100,7 @@ def fit_noisy_or(sentence: np.ndarray, term: np.ndarray, owner: np.ndarray, toxi
 
 
 def _telling_terms(sample: DataFrame) -> np.ndarray:
-    """Terms whose share of documents differs most between toxic and other documents of the sample."""
+    """Terms whose share of documents differs clearly between toxic and other documents of the sample."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -124,9 +120,7 @@ def _telling_terms(sample: DataFrame) -> np.ndarray:
         F.sum("label").alias("toxic"), F.sum(1 - F.col("label")).alias("clean"))
     gap = F.log((F.col("toxic") + 0.5) / totals[0]) - F.log((F.col("clean") + 0.5) / totals[1])
     weight = F.abs(gap) * F.sqrt(F.col("toxic") + F.col("clean"))
-    telling = (F.col("toxic") + F.col("clean") >= MIN_DOCUMENTS) & (weight >= MIN_EVIDENCE)
-    rows = counts.where(telling).orderBy(weight.desc(), "term").limit(VOCABULARY)
-    return np.sort(rows.select("term").toArrow().column("term").to_numpy().view(np.uint64))
+    return np.sort(counts.where(weight >= MIN_EVIDENCE).select("term").toArrow().column("term").to_numpy().view(np.uint64))
 
 
 def fit_toxicity(documents: DataFrame, labels: DataFrame, per_class: int = 3000) -> ToxicityModel | None:
