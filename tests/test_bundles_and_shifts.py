@@ -4,12 +4,13 @@ import datetime
 import itertools
 import math
 import random
+import time
 from collections import defaultdict
 
 import numpy as np
 import pytest
 
-from retailstar.operators.bundles import product_bundles
+from retailstar.operators.bundles import closed_sets, product_bundles
 from retailstar.operators.shifts import best_cuts, sales_level_shifts
 from retailstar.plans.star import build_star
 
@@ -80,3 +81,14 @@ def test_stores_do_not_affect_each_other(spark):
     day = [start + datetime.timedelta(days=i) for i in range(100)]
     assert found == [("Store_1", 1, day[0], day[39], 10.5, None), ("Store_1", 2, day[40], day[99], 50.5, 40.0),
                      ("Store_2", 1, day[0], day[18], pytest.approx(21 / 19), None)]
+
+
+def test_many_different_baskets_with_one_product():
+    """Every set must cost no more than its own baskets; this takes about a second, or half a minute if each looks at all."""
+    n = 24_000
+    rng = np.random.default_rng(7)
+    baskets = [np.append(np.sort(rng.choice(2 * n, 4, replace=False)), 2 * n) for _ in range(n)]
+    began = time.process_time()
+    sets = closed_sets(baskets, np.ones(n, dtype=np.int64), [np.ones(5, dtype=np.int64)] * n, 2, 3)
+    assert time.process_time() - began < 12
+    assert all(len(p) >= 3 and orders >= 2 and cents == len(p) * orders for p, orders, cents in sets)
