@@ -48,3 +48,13 @@ def test_to_int(spark, text, expected):
 def test_to_long_rejects_junk(spark):
     rows = spark.createDataFrame([("R-0",), ("123.0",), ("",), (" 42",)], "t string").select(to_long(F.col("t"))).collect()
     assert [r[0] for r in rows] == [None, None, None, 42]
+
+
+@pytest.mark.parametrize("text", ["01-02-0000", "1/2/0000", "0000-01-02"])
+def test_there_is_no_year_0(spark, text):
+    assert spark.createDataFrame([(text,)], "t string").select(parse_date(F.col("t"))).first()[0] is None
+
+
+def test_a_date_is_taken_apart_once_per_reading():
+    """Repeats inside a condition are computed again for every row."""
+    assert str(parse_date(F.col("t"))).lower().count("split") <= 4 * 3
