@@ -2,6 +2,7 @@
 
 import pytest
 
+from retailstar.operators.cleaning import cast_numeric, dedupe_rows
 from retailstar.plans import jobs, merge, refresh, report
 from retailstar.plans.star import build_star
 
@@ -27,6 +28,15 @@ def test_scan_reads_only_needed_columns(spark, data_dir):
     assert "ReadSchema: struct<row_id:string>" in plan
 
 
+def test_lines_are_compared_only_after_their_one_shuffle(spark):
+    """A reading task must not hold the lines of its whole split."""
+    repeated = feed(spark, [dict(row_id=i % 3, order_id=None, sales="1.0" if i < 3 else "1") for i in range(9)])
+    unique = dedupe_rows(cast_numeric(repeated))
+    above, below = _plan(unique).split("Exchange")
+    assert "HashAggregate" in above and "HashAggregate" not in below
+    assert unique.count() == 3
+
+
 def test_kpi_scans_the_stored_fact_once(spark, data_dir, capsys):
     jobs.monthly_revenue(spark, f"{data_dir}/sf0.001").explain("formatted")
     plan = capsys.readouterr().out
