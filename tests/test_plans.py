@@ -1,6 +1,7 @@
 """Plan shape: no row-at-a-time Python in the ETL and KPI plans, no cartesian products."""
 
 import pytest
+from pyspark.sql.readwriter import DataFrameWriter
 
 from retailstar.operators.cleaning import cast_numeric, dedupe_rows
 from retailstar.plans import jobs, merge, refresh, report
@@ -37,6 +38,15 @@ def test_lines_are_compared_only_after_their_one_shuffle(spark):
     assert unique.count() == 3
 
 
+def test_build_stores_clean_lines_once(spark, monkeypatch):
+    written, plain = [], DataFrameWriter.parquet
+    monkeypatch.setattr(DataFrameWriter, "parquet", lambda self, *a, **k: written.append(self._df.columns) or plain(self, *a, **k))
+    rows = [dict(row_id=i % 4, order_id="O1", order_date="2021-05-05", customer_id=f"C{i % 4}", product_id="P1", sales=1) for i in range(9)]
+    star = build_star(feed(spark, rows), stores(spark))
+    assert sum("line_id" in columns for columns in written) == 1
+    assert star.fact.count() == 4 == star.dim_customer.count()
+
+
 def test_kpi_scans_the_stored_fact_once(spark, data_dir, capsys):
     jobs.monthly_revenue(spark, f"{data_dir}/sf0.001").explain("formatted")
     plan = capsys.readouterr().out
