@@ -1,6 +1,7 @@
 """Plan shape: no row-at-a-time Python in the ETL and KPI plans, no cartesian products."""
 
 import pytest
+from pyspark.sql import functions as F
 from pyspark.sql.readwriter import DataFrameWriter
 
 from retailstar.operators.cleaning import cast_numeric, dedupe_rows
@@ -38,6 +39,18 @@ def test_lines_are_compared_only_after_their_one_shuffle(spark):
     assert unique.count() == 3
 
 
+def test_lines_of_an_order_stay_together(spark):
+    """They share most of their text, so side by side they are stored and sent in less room."""
+    rows = [dict(row_id=i, order_id=f"O{i // 3}", order_date="2021-05-05", customer_id=f"C{i // 3}", sales=i) for i in range(90)]
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        placed = dedupe_rows(cast_numeric(feed(spark, rows))).select("order_id", F.spark_partition_id().alias("part")).collect()
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert len(placed) == 90 and len({r.part for r in placed}) > 1
+    assert len({(r.order_id, r.part) for r in placed}) == 30
+
+
 def test_build_stores_clean_lines_once(spark, monkeypatch):
     written, plain = [], DataFrameWriter.parquet
     monkeypatch.setattr(DataFrameWriter, "parquet", lambda self, *a, **k: written.append(self._df.columns) or plain(self, *a, **k))
